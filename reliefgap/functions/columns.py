@@ -7,6 +7,7 @@ parsing goes through ``try_*`` functions and bad input becomes NULL.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -102,3 +103,19 @@ def ungrouped(c, decimals: int) -> Column:
 def words(c) -> Column:
     """Maximal runs of Unicode letters or digits, lower-cased."""
     return F.regexp_extract_all(F.lower(col(c)), F.lit(WORD), 0)
+
+
+def _repr_floats(x: pd.Series) -> pd.Series:
+    return x.map(lambda v: None if v is None or pd.isna(v) else repr(float(v)))
+
+
+def py_float_text(c) -> Column:
+    """A double as the shortest round-trip decimal in Python's ``repr`` style
+    (5.0, -0.125, 12345678.0, 1e-05).
+
+    Used only on small report outputs; it is an Arrow-batched pandas UDF
+    because Java's double printing differs from that style.
+    """
+    from reliefgap.session import ship_package
+    ship_package()
+    return F.pandas_udf(_repr_floats, "string")(col(c).cast("double"))
