@@ -122,7 +122,7 @@ class IsolationForestModel:
 
 def fit(df: DataFrame, key: str, features: list[str], trees: int = 200,
         max_samples: int = 256, seed: int = 42) -> IsolationForestModel:
-    """Grow a forest over ``df`` (which should be persisted by the caller)."""
+    """Grow a forest over ``df`` (checkpointed or persisted by the caller)."""
     ship_package(df.sparkSession)
     n = df.count()
     psi = max(1, min(max_samples, n))

@@ -3,12 +3,12 @@ efficiency, z-scores, percentiles, anomaly scores and text."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefgap.functions import columns as C
 from reliefgap.operators import forest, ranking
+from reliefgap.session import checkpoint
 
 NAME_LEN, TEXT_LEN, LEGACY_NAME_LEN, BLOB_LEN = 300, 500, 200, 2000
 EFFICIENCY_FEATURES = ["b2b_ratio", "cost_per_beneficiary", "budget_zscore", "budget_revision_ratio"]
@@ -124,16 +124,15 @@ def forest_flags(rows: DataFrame, features: list[str], key: str = "row_key", tre
     """Isolation-forest score ``iso_score`` and ``forest_outlier`` (score above
     its exact (1 - contamination) quantile).
 
-    The input is persisted once before the forest reads it.  Returns the
+    The input is checkpointed once before the forest reads it.  Returns the
     scored rows and the (cut, min, max) of the scores, three numbers taken
-    from one aggregate over the persisted scores.
+    from one aggregate over the checkpointed scores.
     """
     clean = rows.withColumns({f"__f_{f}": e for f, e in forest.clean_features(features).items()})
     feats = [f"__f_{f}" for f in features]
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    clean.count()
+    clean = checkpoint(clean)
     model = forest.fit(clean, key, feats, trees=trees, seed=seed)
-    scored = forest.score(clean, model, feats).drop(*feats).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = checkpoint(forest.score(clean, model, feats).drop(*feats))
     got = ranking.quantiles(scored.select("iso_score"), [], "iso_score", {
         "cut": (1 - contamination, "linear"), "lo": (0.0, "linear"), "hi": (1.0, "linear")}).first()
     if got is None or got["cut"] is None:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefgap.operators import coverage as CV
 from reliefgap.operators import crises as CR
 from reliefgap.operators import summary as SU
+from reliefgap.session import checkpoint
 from reliefgap.sources import sinks
 from reliefgap.sources.tables import Tables
 
@@ -43,7 +43,7 @@ def parts(t: Tables, match_year: bool = True) -> CoverageParts:
                               CV.clean_plan_funding(t.plan_funding))
     covered = CV.covered_crises(crises, pf)
     overlooked = CV.overlooked_crises(crises, covered, match_year)
-    union = CV.union_coverage(covered, overlooked).persist(StorageLevel.MEMORY_AND_DISK)
+    union = checkpoint(CV.union_coverage(covered, overlooked))
     return CoverageParts(crises, pf, covered, overlooked, union)
 
 
@@ -109,7 +109,7 @@ def crisis_plan_coverage(spark: SparkSession, root: str) -> DataFrame:
 def publish_crisis_plan_coverage(spark: SparkSession, root: str, csv_path: str) -> dict:
     """Write the coverage table as CSV and report the audit and lost keys."""
     t = Tables(spark, root)
-    merged = merged_frame(t).select(*MERGED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = checkpoint(merged_frame(t).select(*MERGED_COLUMNS))
     rows = sinks.write_csv(merged, csv_path, MERGED_COLUMNS)
     audit = {r["check"]: (r["failing"], r["total"]) for r in CV.coverage_checks(merged).collect()}
     lost = lost_crisis_months(parts(t)).count()

@@ -3,7 +3,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from reliefgap.operators import funding as FU
 from reliefgap.operators import projects as PR
 from reliefgap.operators import ranking
 from reliefgap.operators.serving import positioned
+from reliefgap.session import checkpoint
 from reliefgap.sources import sinks
 from reliefgap.sources.tables import Tables
 
@@ -57,9 +57,9 @@ def _efficiency(t: Tables) -> DataFrame:
 
 
 def _efficiency_persisted(t: Tables) -> DataFrame:
-    """Efficiency rows, persisted once: the statistics, the forest and the
-    text all read them several times."""
-    return _efficiency(t).persist(StorageLevel.MEMORY_AND_DISK)
+    """Efficiency rows, checkpointed once: the statistics, the forest and
+    the text all read them several times."""
+    return checkpoint(_efficiency(t))
 
 
 def economics(t: Tables, trees: int = 200, seed: int = 42) -> DataFrame:

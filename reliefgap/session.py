@@ -47,17 +47,8 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     temporary folder; on a cluster the setting is required, since a
     machine-local folder would not survive the loss of an executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder for job state")
-        base = tempfile.mkdtemp(prefix="reliefgap-")
-    path = os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+    base = ensure_checkpoint_dir(spark)
+    return base.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
@@ -87,3 +78,36 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     z.write(full, os.path.relpath(full, parent))
     sc.addPyFile(out)
     _SHIPPED.add(sc.applicationId)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir`` (or the context's setting).  Only
+    a local-mode session without either gets a fresh temporary folder; a
+    cluster session must name shared storage.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        base = tempfile.mkdtemp(prefix="reliefgap-checkpoints-")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
+def checkpoint(df):
+    """Materialise ``df`` in the reliable checkpoint folder and return it
+    with its lineage cut.
+
+    Used where a job reads the same intermediate rows many times (ranking,
+    the forest, row numbering): later stages plan against a short plan, and
+    a lost executor re-reads the checkpoint instead of recomputing the
+    whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
