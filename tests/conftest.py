@@ -57,7 +57,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -66,7 +66,19 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    def k(x):
+        if isinstance(x, float):
+            x = float(f"{x:.6g}")
+        return (x is None, str(type(x)), x if x is not None else 0)
+    return tuple(k(x) for x in row)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of(df, columns=None):
@@ -83,4 +95,4 @@ def assert_same_rows(spark_df, root, sql, columns=None):
     exp = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert _same(g, e), (g, e)
