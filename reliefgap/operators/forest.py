@@ -5,9 +5,9 @@
   rows large enough for all trees, so only that pool is replicated across
   trees.  Hashes, not random generators, decide membership, so the forest
   does not depend on how the input is partitioned.
-* Growing: ``groupBy(tree).applyInPandas`` grows each tree from its
-  sample with a random feature and a uniform split per node, to depth
-  ceil(log2 psi).  The model (at most trees x (2 psi - 1) nodes) is the
+* Growing: samples are hash-partitioned by tree and ``mapInPandas`` grows
+  every tree of a partition from its sample, with a random feature and a
+  uniform split per node, to depth ceil(log2 psi).  The model (at most trees x (2 psi - 1) nodes) is the
   only thing that reaches the driver, which broadcasts it.
 * Scoring: ``mapInPandas`` walks every tree for a whole Arrow batch at
   once with NumPy; s = 2 ** (-mean path / c(psi)), higher is stranger.
@@ -137,9 +137,19 @@ def fit(df: DataFrame, key: str, features: list[str], trees: int = 200,
     sample = cand.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= psi).drop("__r")
     height = int(math.ceil(math.log2(max(psi, 2))))
     feats = list(features)
-    nodes = (sample.groupBy("tree")
-             .applyInPandas(lambda pdf: _grow(pdf, feats, seed, height), NODE_SCHEMA)
-             .toPandas())
+
+    def grow_all(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        for _, one in pdf.groupby("tree", sort=True):
+            yield _grow(one, feats, seed, height)
+
+    # A partition holds whole trees' samples (at most trees x psi rows in
+    # all), so each Python call grows several trees.
+    parts = max(1, min(trees, df.sparkSession.sparkContext.defaultParallelism))
+    nodes = sample.repartition(parts, "tree").mapInPandas(grow_all, NODE_SCHEMA).toPandas()
     return IsolationForestModel(nodes, psi, trees)
 
 

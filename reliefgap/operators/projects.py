@@ -112,8 +112,9 @@ def budget_zscore(rows: DataFrame, value: str = "requested_funds", out: str = "b
 def b2b_percentiles(rows: DataFrame) -> DataFrame:
     """Average-rank percentile of B2B within its cluster, the cluster median
     and the extreme-tenths flag."""
-    med = ranking.quantiles(rows, ["cluster"], "b2b_ratio", {"cluster_median_b2b": (0.5, "linear")})
-    r = ranking.attach_ranks(rows, ["cluster"], "b2b_ratio")
+    ranks = ranking.value_ranks(rows, ["cluster"], "b2b_ratio")
+    med = ranking.quantiles_from(ranks, ["cluster"], "b2b_ratio", {"cluster_median_b2b": (0.5, "linear")})
+    r = ranking.attach_ranks(rows, ["cluster"], "b2b_ratio", ranks=ranks)
     r = r.withColumn("b2b_percentile", ranking.average_rank() / F.col("n")).drop("lt", "eq", "n")
     r = r.join(med.drop("n"), "cluster", "left")
     return r.withColumn("pct_outlier", (F.col("b2b_percentile") < 0.10) | (F.col("b2b_percentile") > 0.90))

@@ -72,9 +72,10 @@ def value_ranks(df: DataFrame, keys: list[str], value: str,
 
 
 def attach_ranks(df: DataFrame, keys: list[str], value: str,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Rows of ``df`` with ``lt``, ``eq`` and ``n`` of their value attached."""
-    r = value_ranks(df, keys, value, buckets)
+                 buckets: int = DEFAULT_BUCKETS, ranks: DataFrame | None = None) -> DataFrame:
+    """Rows of ``df`` with ``lt``, ``eq`` and ``n`` of their value attached
+    (``ranks`` may pass a table already made by ``value_ranks``)."""
+    r = ranks if ranks is not None else value_ranks(df, keys, value, buckets)
     if not keys:
         return df.join(r, [value], "left")
     return null_safe_join(df, r, list(keys) + [value], "left")
@@ -104,8 +105,12 @@ def quantiles(df: DataFrame, keys: list[str], value: str, spec: dict,
     ``'discrete'`` (smallest value whose cumulative share is >= q).  The
     output also has ``n``.  Groups without non-NULL values are absent.
     """
-    r = value_ranks(df, keys, value, buckets)
-    r, gkeys = _with_group(r, keys)
+    return quantiles_from(value_ranks(df, keys, value, buckets), keys, value, spec)
+
+
+def quantiles_from(ranks: DataFrame, keys: list[str], value: str, spec: dict) -> DataFrame:
+    """``quantiles`` over a table already made by ``value_ranks``."""
+    r, gkeys = _with_group(ranks, keys)
     aggs = [F.max("n").alias("n")]
     for name, (q, kind) in spec.items():
         n = F.col("n")

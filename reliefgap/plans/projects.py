@@ -259,7 +259,8 @@ def publish_project_anomalies(spark: SparkSession, root: str, out_path: str) ->
                              columns=ANOMALY_COLUMNS, name="project_anomalies_rows")
 
 
-def benchmarks(legacy: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def benchmarks(legacy: DataFrame, exact: bool = True, accuracy: int = 10000,
+               ranks: DataFrame | None = None) -> DataFrame:
     """Per-cluster budget statistics, quartiles and fences.
 
     Exact quartiles come from the distributed rank helper; the approximate
@@ -270,7 +271,8 @@ def benchmarks(legacy: DataFrame, exact: bool = True, accuracy: int = 10000) ->
         F.stddev_samp("budget").alias("std_budget"), F.min("budget").alias("min_budget"),
         F.max("budget").alias("max_budget"), F.sum("budget").alias("total_budget"))
     if exact:
-        q = ranking.quantiles(legacy, ["cluster"], "budget", {
+        q = ranking.quantiles_from(ranks if ranks is not None else ranking.value_ranks(legacy, ["cluster"], "budget"),
+                                   ["cluster"], "budget", {
             "p25": (0.25, "discrete"), "median": (0.5, "discrete"), "p75": (0.75, "discrete")}).drop("n")
     else:
         q = legacy.groupBy("cluster").agg(
@@ -296,10 +298,10 @@ def publish_cluster_benchmarks(spark: SparkSession, root: str, out_path: str) ->
                              columns=BENCHMARK_COLUMNS, name="cluster_benchmarks_rows")
 
 
-def benchmark_budgets(legacy: DataFrame, bench: DataFrame) -> DataFrame:
+def benchmark_budgets(legacy: DataFrame, bench: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     j = legacy.join(bench.drop("project_count", "min_budget", "max_budget", "total_budget", "iqr"),
                     "cluster", "left")
-    j = ranking.attach_ranks(j, ["cluster"], "budget")
+    j = ranking.attach_ranks(j, ["cluster"], "budget", ranks=ranks)
     return j.withColumns({
         "cluster_outlier": (F.col("budget") < F.col("lower_bound")) | (F.col("budget") > F.col("upper_bound")),
         "cluster_budget_zscore": F.when(F.col("std_budget") != 0,
@@ -308,8 +310,9 @@ def benchmark_budgets(legacy: DataFrame, bench: DataFrame) -> DataFrame:
 
 
 def benchmarked_frame(t: Tables) -> DataFrame:
-    legacy = PR.legacy_projects(t.aid_projects)
-    return benchmark_budgets(legacy, benchmarks(legacy))
+    legacy = checkpoint(PR.legacy_projects(t.aid_projects))
+    ranks = ranking.value_ranks(legacy, ["cluster"], "budget")
+    return benchmark_budgets(legacy, benchmarks(legacy, ranks=ranks), ranks=ranks)
 
 
 def project_benchmarked(spark: SparkSession, root: str) -> DataFrame:
