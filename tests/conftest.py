@@ -54,6 +54,9 @@ def duck(root: str, sql: str):
 
 
 def _norm(v):
+    import datetime as dt
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
