@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefgap.functions import columns as C
-from reliefgap.operators.crises import YEARS, in_years
+from reliefgap.operators.crises import YEARS
 
 # Sector names mapped exactly (case and spaces count) onto the 13 clusters.
 # Every cluster name maps to itself; these are the extra aliases.
@@ -39,40 +39,72 @@ def sector_cluster_map():
     return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
 
 
-def prepare_funding(funding: DataFrame) -> DataFrame:
-    """Distinct funding rows with ``iso3`` and ``year`` derived."""
-    return (funding.distinct()
+def _distinct_rows(df: DataFrame, cond=None) -> DataFrame:
+    """Exact repeats once, keeping only rows that pass ``cond``.
+
+    ``cond`` reads the row's own columns only, so filtering before the
+    de-duplication gives the same rows and shuffles fewer of them.
+    """
+    if cond is not None:
+        df = df.filter(cond)
+    return (df.distinct()
             .withColumn("iso3", C.country_code("location_code"))
             .withColumn("year", F.year("reference_period_start")))
 
 
-def prepare_needs(needs: DataFrame) -> DataFrame:
-    """Distinct needs rows with ``iso3`` and ``year`` derived."""
-    return (needs.distinct()
-            .withColumn("iso3", C.country_code("location_code"))
-            .withColumn("year", F.year("reference_period_start")))
+def prepare_funding(funding: DataFrame, cond=None) -> DataFrame:
+    """Distinct funding rows (optionally pre-filtered) with ``iso3`` and ``year``."""
+    return _distinct_rows(funding, cond)
+
+
+def prepare_needs(needs: DataFrame, cond=None) -> DataFrame:
+    """Distinct needs rows (optionally pre-filtered) with ``iso3`` and ``year``."""
+    return _distinct_rows(needs, cond)
 
 
 def is_intersectoral(c="sector_name"):
     return F.coalesce(F.lower(C.col(c)).contains("intersector"), F.lit(False))
 
 
-def prefer_intersectoral(rows: DataFrame) -> DataFrame:
+PLANNING_STATUSES = ("INN", "TGT")
+
+
+def needs_rows(needs: DataFrame, years=YEARS) -> DataFrame:
+    """Distinct people-in-need and targeted rows of the year range.
+
+    The row filter runs before the de-duplication (a filter on a row's own
+    values commutes with removing exact repeats), so only these rows are
+    shuffled; every aggregate below derives from this one plan, which Spark
+    then computes once and reuses.
+    """
+    year = F.year("reference_period_start")
+    return _distinct_rows(needs, F.col("population_status").isin(*PLANNING_STATUSES)
+                          & year.between(years[0], years[1]))
+
+
+def prefer_intersectoral(rows: DataFrame, flag_rows: DataFrame | None = None) -> DataFrame:
     """Keep only cross-sector rows if any row of the whole input is one.
 
-    The decision is a scalar subquery over the same rows, evaluated once
-    by Spark, so it is not made per country.
+    The decision is a scalar subquery, evaluated once, so it is not made per
+    country.  Whether any such row exists does not depend on repeats, so it
+    can be taken from ``flag_rows``, a column-pruned view of the raw rows.
     """
-    any_inter = rows.agg(F.max(is_intersectoral().cast("int"))).scalar()
+    src = rows if flag_rows is None else flag_rows
+    any_inter = src.agg(F.max(is_intersectoral().cast("int"))).scalar()
     return rows.filter(is_intersectoral() | (F.coalesce(any_inter, F.lit(0)) == 0))
 
 
+def _raw_flags(needs: DataFrame, cond, years=YEARS) -> DataFrame:
+    year = F.year("reference_period_start")
+    return needs.select("population_status", "admin_level", "sector_name", "reference_period_start") \
+        .filter(cond & year.between(years[0], years[1]))
+
+
 def hrp_funding(funding: DataFrame, as_of_year: int = 2026, years=YEARS) -> DataFrame:
     """Humanitarian-plan requirements and funding per country and year."""
     last = min(as_of_year, years[1])
-    f = prepare_funding(funding).filter(
-        F.col("year").between(years[0], last)
-        & F.coalesce(F.lower("appeal_type").contains("humanitarian"), F.lit(False)))
+    f = prepare_funding(funding, F.year("reference_period_start").between(years[0], last)
+                        & F.coalesce(F.lower("appeal_type").contains("humanitarian"), F.lit(False)))
     order = F.struct(F.col("reference_period_start"), F.col("appeal_code").isNull(),
                      F.col("appeal_code"), F.col("appeal_type").isNull(), F.col("appeal_type"))
     g = f.groupBy("iso3", "year").agg(
@@ -91,8 +123,8 @@ def hrp_funding(funding: DataFrame, as_of_year: int = 2026, years=YEARS) -> Data
 
 def people_in_need(needs: DataFrame, years=YEARS) -> DataFrame:
     """One people-in-need figure per country-year from the coarsest level."""
-    n = prefer_intersectoral(prepare_needs(needs).filter(
-        (F.col("population_status") == "INN") & in_years("year", years)))
+    inn = F.col("population_status") == "INN"
+    n = prefer_intersectoral(needs_rows(needs, years).filter(inn), _raw_flags(needs, inn, years))
     n = n.filter(F.col("population").isNotNull())
     order = F.struct(F.coalesce(F.col("admin_level"), F.lit(0)), -F.col("population"))
     return n.groupBy("iso3", F.col("year").cast("int").alias("year")).agg(
@@ -101,9 +133,8 @@ def people_in_need(needs: DataFrame, years=YEARS) -> DataFrame:
 
 def country_targets(needs: DataFrame, years=YEARS) -> DataFrame:
     """National people targeted per country-year, preferring cross-sector rows."""
-    n = prefer_intersectoral(prepare_needs(needs).filter(
-        (F.col("population_status") == "TGT") & (F.col("admin_level") == 0)
-        & in_years("year", years)))
+    tgt = (F.col("population_status") == "TGT") & (F.col("admin_level") == 0)
+    n = prefer_intersectoral(needs_rows(needs, years).filter(tgt), _raw_flags(needs, tgt, years))
     return n.groupBy("iso3", F.col("year").cast("int").alias("year")).agg(
         F.coalesce(F.sum("population"), F.lit(0)).cast("bigint").alias("target_beneficiaries"))
 
@@ -130,9 +161,9 @@ def b2b_threshold(b2b: DataFrame, q: float = 0.25) -> DataFrame:
 
 def sector_targets(needs: DataFrame, years=YEARS) -> DataFrame:
     """People targeted per country, year and cluster from national rows."""
-    n = prepare_needs(needs).filter(
+    n = needs_rows(needs, years).filter(
         (F.col("population_status") == "TGT") & (F.col("admin_level") == 0)
-        & in_years("year", years) & ~F.coalesce(F.col("sector_code") == "Intersectoral", F.lit(False)))
+        & ~F.coalesce(F.col("sector_code") == "Intersectoral", F.lit(False)))
     n = n.withColumn("cluster", F.try_element_at(sector_cluster_map(), F.col("sector_name")))
     n = n.filter(F.col("cluster").isNotNull())
     return n.groupBy("iso3", F.col("year").cast("int").alias("year"), "cluster").agg(
@@ -141,9 +172,8 @@ def sector_targets(needs: DataFrame, years=YEARS) -> DataFrame:
 
 def intersector_country_targets(needs: DataFrame, years=YEARS) -> DataFrame:
     """National cross-sector targets per country-year, without fallback."""
-    n = prepare_needs(needs).filter(
-        (F.col("population_status") == "TGT") & (F.col("admin_level") == 0)
-        & in_years("year", years) & is_intersectoral())
+    n = needs_rows(needs, years).filter(
+        (F.col("population_status") == "TGT") & (F.col("admin_level") == 0) & is_intersectoral())
     return n.groupBy("iso3", F.col("year").cast("int").alias("year")).agg(
         F.sum("population").cast("bigint").alias("country_tgt"))
 
