@@ -119,3 +119,25 @@ def py_float_text(c) -> Column:
     from reliefgap.session import ship_package
     ship_package()
     return F.pandas_udf(_repr_floats, "string")(col(c).cast("double"))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone.
+
+    Feed timestamps are UTC instants; ``year()`` on a timestamp would use
+    the session's zone and move a 1 January midnight into the previous year
+    west of Greenwich.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / MICROS_PER_DAY).cast("int"))
+
+
+def utc_year(ts) -> Column:
+    return F.year(utc_date(ts))
+
+
+def utc_month_text(ts) -> Column:
+    """'yyyy-MM' of a timestamp in UTC."""
+    return F.date_format(utc_date(ts), "yyyy-MM")

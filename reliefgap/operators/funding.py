@@ -49,7 +49,7 @@ def _distinct_rows(df: DataFrame, cond=None) -> DataFrame:
         df = df.filter(cond)
     return (df.distinct()
             .withColumn("iso3", C.country_code("location_code"))
-            .withColumn("year", F.year("reference_period_start")))
+            .withColumn("year", C.utc_year("reference_period_start")))
 
 
 def prepare_funding(funding: DataFrame, cond=None) -> DataFrame:
@@ -77,7 +77,7 @@ def needs_rows(needs: DataFrame, years=YEARS) -> DataFrame:
     shuffled; every aggregate below derives from this one plan, which Spark
     then computes once and reuses.
     """
-    year = F.year("reference_period_start")
+    year = C.utc_year("reference_period_start")
     return _distinct_rows(needs, F.col("population_status").isin(*PLANNING_STATUSES)
                           & year.between(years[0], years[1]))
 
@@ -95,7 +95,7 @@ def prefer_intersectoral(rows: DataFrame, flag_rows: DataFrame | None = None) ->
 
 
 def _raw_flags(needs: DataFrame, cond, years=YEARS) -> DataFrame:
-    year = F.year("reference_period_start")
+    year = C.utc_year("reference_period_start")
     return needs.select("population_status", "admin_level", "sector_name", "reference_period_start") \
         .filter(cond & year.between(years[0], years[1]))
 
@@ -103,7 +103,7 @@ def _raw_flags(needs: DataFrame, cond, years=YEARS) -> DataFrame:
 def hrp_funding(funding: DataFrame, as_of_year: int = 2026, years=YEARS) -> DataFrame:
     """Humanitarian-plan requirements and funding per country and year."""
     last = min(as_of_year, years[1])
-    f = prepare_funding(funding, F.year("reference_period_start").between(years[0], last)
+    f = prepare_funding(funding, C.utc_year("reference_period_start").between(years[0], last)
                         & F.coalesce(F.lower("appeal_type").contains("humanitarian"), F.lit(False)))
     order = F.struct(F.col("reference_period_start"), F.col("appeal_code").isNull(),
                      F.col("appeal_code"), F.col("appeal_type").isNull(), F.col("appeal_type"))
@@ -186,7 +186,7 @@ def validate_funding(funding: DataFrame) -> DataFrame:
         C.strip_ws("appeal_type").alias("appeal_type"), "requirements_usd",
         "funding_usd", "funding_pct", "reference_period_start",
         "reference_period_end",
-        F.year("reference_period_start").cast("int").alias("year"))
+        C.utc_year("reference_period_start").cast("int").alias("year"))
     reason = (F.when(~C.is_three_letters("location_code"), F.lit("location_code not three letters"))
               .when(F.col("reference_period_start").isNull(), F.lit("period start missing")))
     return f.withColumn("reason", reason)
@@ -200,7 +200,7 @@ def validate_needs(needs: DataFrame) -> DataFrame:
         C.strip_ws("sector_code").alias("sector_code"), "sector_name",
         C.strip_ws("population_status").alias("population_status"), "population",
         "reference_period_start",
-        F.year("reference_period_start").cast("int").alias("year"))
+        C.utc_year("reference_period_start").cast("int").alias("year"))
     reason = (F.when(~C.is_three_letters("location_code"), F.lit("location_code not three letters"))
               .when(F.col("reference_period_start").isNull(), F.lit("period start missing"))
               .when(F.col("population") < 0, F.lit("negative population")))

@@ -96,10 +96,10 @@ def arrival_batches(impact: DataFrame, unit: str = "year") -> list:
     The list holds one small value per batch, taken to the driver to
     schedule the runs.
     """
-    key = F.year("fetched_at") if unit == "year" else F.date_format("fetched_at", "yyyy-MM")
+    key = C.utc_year("fetched_at") if unit == "year" else C.utc_month_text("fetched_at")
     return [r[0] for r in impact.select(key.alias("k")).distinct().orderBy("k").collect()]
 
 
 def batch_of(impact: DataFrame, key, unit: str = "year") -> DataFrame:
-    col = F.year("fetched_at") if unit == "year" else F.date_format("fetched_at", "yyyy-MM")
+    col = C.utc_year("fetched_at") if unit == "year" else C.utc_month_text("fetched_at")
     return impact.filter(col == key)

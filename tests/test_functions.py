@@ -50,3 +50,15 @@ def test_python_float_text(spark):
 def test_month_labels(spark):
     got = _one(spark, month_label, ["2024-01", "Jan2024", "Dec2021", "2024-13", "junk", None])
     assert got == ["2024-01", "2024-01", "2021-12", None, None, None]
+
+
+def test_years_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from reliefgap.plans import crisis
+    before = sorted(tuple(r) for r in crisis.hrp_funding_by_country_year(spark, sf001).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = sorted(tuple(r) for r in crisis.hrp_funding_by_country_year(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
