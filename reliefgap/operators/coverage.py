@@ -23,9 +23,16 @@ def split_pipes(c) -> "F.Column":
 
 
 def expand_plan_years(plans: DataFrame, years=YEARS) -> DataFrame:
-    """One row per plan and covered year, with its location codes as a list."""
-    one = plans.groupBy("plan_id").agg(F.min_by(
-        F.struct("code", "plan_name", "years", "location_codes"), F.col("request_year")).alias("p"))
+    """One row per plan and covered year, with its location codes as a list.
+
+    A plan's rows should differ only in the requested year; where they
+    differ in more, each field takes its first non-NULL value by year.
+    """
+    def first(c):
+        return F.min_by(c, F.when(F.col(c).isNotNull(), F.struct("request_year", c))).alias(c)
+
+    one = plans.groupBy("plan_id").agg(
+        F.struct(*[first(c) for c in ("code", "plan_name", "years", "location_codes")]).alias("p"))
     parts = split_pipes("p.years")
     ys = F.array_distinct(F.transform(
         F.filter(parts, lambda x: x.rlike("^[0-9]+$")), lambda x: x.try_cast("int")))
