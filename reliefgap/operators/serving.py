@@ -224,3 +224,11 @@ def nest_crises(snapshot: DataFrame) -> DataFrame:
     crises = F.transform("items", lambda s: F.struct(*[s[c].alias(c) for c in NESTED_FIELDS]))
     return g.select("iso3", F.coalesce("country_name", "iso3").alias("country_name"),
                     "lat", "lng", crises.alias("crises"))
+
+
+def leaderboard(df: DataFrame, metric: str, k: int = 10, key: list[str] | None = None) -> DataFrame:
+    """The ``k`` rows with the largest ``metric`` (NULL excluded), ties by the
+    ``key`` columns, with ``position`` 1..k; a top-k, not a full sort."""
+    key = key or []
+    order = [F.col(metric).desc()] + [F.col(c).asc_nulls_last() for c in key]
+    return positioned(df.filter(F.col(metric).isNotNull()), k, order)

@@ -86,3 +86,37 @@ def register_tables(spark: SparkSession, root: str, names: list[str] | None = No
 def query_tables(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """Caller-supplied SQL over the registered views, with named parameters."""
     return spark.sql(sql, args=args or {})
+
+
+def read_api_pages(spark: SparkSession, path: str, record_schema: str) -> DataFrame:
+    """Records from landed API response files, one JSON document per file.
+
+    A page holds its records as a bare list, under ``results``, or under
+    ``data`` (a list, or one object).  Values the request carried (such as
+    ``year=2024/``) come from partition folders of the landed files.
+    """
+    pages = spark.read.option("wholetext", True).text(path)
+    body = F.trim(F.col("value"))
+    arr = f"array<{record_schema}>"
+    bare = F.when(body.startswith("["), F.from_json(body, arr))
+    results = F.from_json(body, f"struct<results:{arr}>").getField("results")
+    data_list = F.from_json(body, f"struct<data:{arr}>").getField("data")
+    data_one = F.from_json(body, f"struct<data:{record_schema}>").getField("data")
+    records = F.coalesce(bare, results, data_list,
+                         F.when(data_one.isNotNull(), F.array(data_one)))
+    extra = [c for c in pages.columns if c != "value"]
+    return pages.select(*extra, F.inline(F.coalesce(records, F.array().cast(arr))))
+
+
+def flatten_population(spark: SparkSession, path: str) -> DataFrame:
+    """(year, iso3, population) from ``[metadata, observations]`` responses
+    landed under ``iso3=<code>/`` folders; unreadable years are skipped,
+    NULL populations kept."""
+    pages = spark.read.option("wholetext", True).text(path)
+    obs = F.from_json(F.get_json_object("value", "$[1]"), "array<struct<date:string,value:bigint>>")
+    rows = pages.select(F.regexp_extract(F.input_file_name(), r"iso3=([^/]+)", 1).alias("iso3"),
+                        F.inline_outer(obs))
+    year = F.when(F.col("date").rlike(r"^[0-9]{4}$"), F.col("date").try_cast("int"))
+    return (rows.select(year.alias("year"), F.upper(F.col("iso3")).alias("iso3"),
+                        F.col("value").alias("population"))
+            .filter(F.col("year").isNotNull() & (F.col("iso3") != "")))

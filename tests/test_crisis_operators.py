@@ -110,3 +110,11 @@ def test_global_kpis_count_country_figures_once(spark):
     assert (r2.total_people_in_need, r2.total_gap) == (200, 100.0)
     empty = SV.global_kpis(snap.filter(F.lit(False))).first()
     assert (empty.active_crises, empty.avg_oversight) == (0, 0.0)
+
+
+def test_leaderboard_is_a_top_k_with_tie_breaks(spark):
+    df = spark.createDataFrame([("b", 2.0), ("a", 2.0), ("c", None), ("d", 1.0)], "id string, v double")
+    out = [(r.position, r.id) for r in SV.leaderboard(df, "v", 2, ["id"]).collect()]
+    assert out == [(1, "a"), (2, "b")]
+    plan = SV.leaderboard(df, "v", 2, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan or "Limit" in plan

@@ -68,3 +68,27 @@ def test_sql_over_named_tables(spark, sf001):
     n = files.query_tables(spark, "SELECT count(*) AS n FROM country_geo WHERE iso3 <> :code",
                            {"code": "-99"}).first().n
     assert n > 0
+
+
+def test_api_pages_accept_every_envelope(spark, tmp_path):
+    # made-up response pages in the four envelope shapes
+    base = tmp_path / "pages" / "year=2024"
+    base.mkdir(parents=True)
+    (base / "a.json").write_text('[{"id": 1, "name": "a"}, {"id": 2, "name": "b"}]')
+    (base / "b.json").write_text('{"results": [{"id": 3, "name": "c"}]}')
+    (base / "c.json").write_text('{"data": [{"id": 4, "name": "d"}]}')
+    (base / "d.json").write_text('{"data": {"id": 5, "name": "e"}}')
+    (base / "e.json").write_text('{"error": "rate limited"}')
+    df = files.read_api_pages(spark, str(tmp_path / "pages"), "struct<id:bigint,name:string>")
+    assert sorted((r.id, r.name, r.year) for r in df.collect()) == \
+        [(1, "a", 2024), (2, "b", 2024), (3, "c", 2024), (4, "d", 2024), (5, "e", 2024)]
+
+
+def test_population_responses_flatten(spark, tmp_path):
+    d = tmp_path / "pop" / "iso3=aaa"
+    d.mkdir(parents=True)
+    # made-up population response: metadata, then observations
+    d.joinpath("p.json").write_text('[{"page": 1}, [{"date": "2023", "value": 10}, '
+                                    '{"date": "2022", "value": null}, {"date": "MRV", "value": 5}]]')
+    out = sorted(tuple(r) for r in files.flatten_population(spark, str(tmp_path / "pop")).collect())
+    assert out == [(2022, "AAA", None), (2023, "AAA", 10)]
