@@ -32,6 +32,7 @@ def test_plain_number_reads_only_plain_decimals(spark):
 
 
 def test_words_are_lower_cased_letter_and_digit_runs(spark):
+    # made-up question text with mixed scripts
     got = _one(spark, C.words, ["WHICH  Crises in\tNarethves? HLYD22-EDU-100025 zém мпуйлб"])
     assert got == [["which", "crises", "in", "narethves", "hlyd22", "edu", "100025", "zém", "мпуйлб"]]
 
