@@ -120,18 +120,30 @@ def global_kpis(snapshot: DataFrame, dedupe: bool = True) -> DataFrame:
         F.coalesce(F.sum("ov_sum") / F.sum("n"), F.lit(0.0)).alias("avg_oversight"))
 
 
-def funding_report(summary: DataFrame, year: int = 2024) -> DataFrame:
+def funding_report(summary: DataFrame, year: int = 2024, dedupe: bool = True) -> DataFrame:
     """Per-country funding, gap, requested and percent covered for a year.
 
-    Each country-year is taken once from one of its rows, since the
-    country figures repeat on every crisis row.
+    With ``dedupe`` each country-year is taken once from one of its rows,
+    since the country figures repeat on every crisis row; without it the
+    amounts are summed over the crisis rows.
     """
     check_period(year)
     rows = summary.filter((F.col("year") == year) & F.col("iso3").isNotNull()
                           & F.col("country_name").isNotNull() & (F.col("country_name") != ""))
-    one = rows.groupBy("iso3").agg(F.min_by(
-        F.struct("country_name", "funding_usd", "funding_gap_usd", "requirements_usd"),
-        F.struct("country_name", "month", "crisis_rank")).alias("r"))
+    if dedupe:
+        one = rows.groupBy("iso3").agg(F.min_by(
+            F.struct("country_name", "funding_usd", "funding_gap_usd", "requirements_usd"),
+            F.struct("country_name", "month", "crisis_rank")).alias("r"))
+    else:
+        funding = F.coalesce(F.col("funding_usd"), F.lit(0.0))
+        gap_row = F.when(F.coalesce(F.col("funding_gap_usd"), F.lit(0.0)) == 0,
+                         F.coalesce(F.col("requirements_usd"), F.lit(0.0)) - funding).otherwise(F.col("funding_gap_usd"))
+        sums = rows.groupBy("iso3").agg(F.min("country_name").alias("country_name"),
+                                        F.sum(funding).alias("f"), F.sum(gap_row).alias("g"))
+        # requirements carried as funding + gap, so the gap fallback below keeps the summed gap
+        one = sums.select("iso3", F.struct(
+            F.col("country_name"), F.col("f").alias("funding_usd"), F.col("g").alias("funding_gap_usd"),
+            (F.col("f") + F.col("g")).alias("requirements_usd")).alias("r"))
     funding = F.coalesce(F.col("r.funding_usd"), F.lit(0.0))
     gap0 = F.col("r.funding_gap_usd")
     gap = F.when(gap0.isNull() | (gap0 == 0),

@@ -118,3 +118,15 @@ def test_leaderboard_is_a_top_k_with_tie_breaks(spark):
     assert out == [(1, "a"), (2, "b")]
     plan = SV.leaderboard(df, "v", 2, ["id"])._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan or "Limit" in plan
+
+
+def test_funding_report_counts_each_country_year_once(spark):
+    rows = [("AAA", "Land", 2024, 1, 1, 10.0, 5.0, 15.0), ("AAA", "Land", 2024, 1, 2, 10.0, 5.0, 15.0),
+            ("BBB", "Isle", 2024, 1, 1, 4.0, 0.0, 9.0)]
+    df = spark.createDataFrame(rows, "iso3 string, country_name string, year int, month int, crisis_rank int, "
+                                     "funding_usd double, funding_gap_usd double, requirements_usd double")
+    once = {r.iso3: r for r in SV.funding_report(df).collect()}
+    assert (once["AAA"].funding, once["AAA"].gap, once["AAA"].requested) == (10.0, 5.0, 15.0)
+    assert (once["BBB"].gap, once["BBB"].percent_covered) == (5.0, pytest.approx(100 * 4 / 9))
+    summed = {r.iso3: r for r in SV.funding_report(df, dedupe=False).collect()}
+    assert (summed["AAA"].funding, summed["AAA"].gap) == (20.0, 10.0)
