@@ -2,8 +2,10 @@
 
 The change table is read as a file stream; each micro-batch merges its
 changes into the previous snapshot and publishes a complete new snapshot
-under ``snapshots/batch=<id>``.  Readers take the highest batch folder
-that has Spark's ``_SUCCESS`` marker, so they never see a partial one.
+under ``snapshots/batch=<id>-<attempt>``.  Readers take the highest batch
+folder that has Spark's ``_SUCCESS`` marker, so they never see a partial
+one, and nothing is ever deleted: a replayed batch writes a new attempt
+with the same rows.
 
 Why this is safe to replay:
 * the merge keeps, per key, the change with the largest ``change_seq``,
@@ -18,6 +20,8 @@ Why this is safe to replay:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +42,7 @@ def _snapshot_dirs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
         if name.startswith("batch="):
             path = fs.join(base, name)
             if fs.exists(spark, fs.join(path, "_SUCCESS")):
-                out.append((int(name.split("=", 1)[1]), path))
+                out.append((int(name.split("=", 1)[1].split("-", 1)[0]), path))
     return sorted(out)
 
 
@@ -73,8 +77,8 @@ def _process(spark: SparkSession, root: str, encoder):
     def run(batch: DataFrame, batch_id: int) -> None:
         prev = latest_snapshot_path(spark, root, before=batch_id)
         state = spark.read.parquet(prev) if prev else None
-        out = fs.join(root, "snapshots", f"batch={batch_id}")
-        merge(state, batch, encoder).write.mode("overwrite").parquet(out)
+        out = fs.join(root, "snapshots", f"batch={batch_id}-{uuid.uuid4().hex[:12]}")
+        merge(state, batch, encoder).write.mode("errorifexists").parquet(out)
     return run
 
 

@@ -1,12 +1,13 @@
 """Monthly impact history kept up to date batch by batch.
 
 The history is stored partitioned by ``year_month``.  Appending a batch
-re-merges only the months the batch touches: the stored rows of those
+re-merges only the months the batch touches: the current rows of those
 months and the batch's rows are merged (latest fetch per kind wins, the
-larger value on equal fetch times), staged, and then written with dynamic
-partition overwrite, so exactly those month folders are replaced.  The
-merge is idempotent, so running a batch twice, or again in a later run,
-leaves the history unchanged.
+larger value on equal fetch times) and written as a new sequence of those
+months.  The current history takes each month from its highest sequence,
+so a month present in a batch replaces that month's rows, and nothing is
+ever deleted.  The merge is idempotent, so running a batch twice, or
+again in a later run, leaves the current history unchanged.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from reliefgap.sources import fs
 OUTPUT_COLUMNS = ["year_month", "crisis_id", *IMPACT_VALUES]
 STORED = T.StructType(
     [T.StructField("crisis_id", T.StringType()),
+     T.StructField("seq", T.LongType()),
      T.StructField("impact_fetched_at", T.TimestampType()),
      T.StructField("conditions_fetched_at", T.TimestampType())]
     + [T.StructField(v, T.DoubleType()) for v in IMPACT_VALUES]
@@ -66,23 +68,37 @@ def merge_kind_rows(rows: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORED).parquet(path)
+    """Current rows: each month from its highest written sequence."""
+    rows = spark.read.schema(STORED).parquet(path)
+    latest = rows.groupBy("year_month").agg(F.max("seq").alias("seq"))
+    return rows.join(latest, ["year_month", "seq"], "left_semi")
+
+
+def _next_seq(spark: SparkSession, history_path: str) -> int:
+    seqs = [int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, history_path)
+            if n.startswith("seq=") and n.split("=", 1)[1].isdigit()]
+    return (max(seqs) + 1) if seqs else 1
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, history_path: str, staging_root: str) -> int:
-    """Merge one arrival batch into the history; returns months replaced."""
+    """Merge one arrival batch into the history; returns months replaced.
+
+    The merged months are staged first (the write must not read its own
+    output), then appended as the next sequence.
+    """
     rows = kind_rows(batch)
     months = rows.select("year_month").distinct()
     if fs.exists(spark, history_path):
         stored = read_history(spark, history_path).join(months, "year_month", "left_semi")
         rows = rows.unionByName(stored_as_kind_rows(stored))
-    merged = merge_kind_rows(rows).select(*[f.name for f in STORED.fields])
+    seq = _next_seq(spark, history_path)
+    merged = merge_kind_rows(rows).withColumn("seq", F.lit(seq).cast("long")).select(*[f.name for f in STORED.fields])
     stage = fs.join(staging_root, uuid.uuid4().hex)
-    merged.write.mode("overwrite").parquet(stage)
+    merged.write.mode("errorifexists").parquet(stage)
     staged = spark.read.schema(STORED).parquet(stage)
     n = staged.select("year_month").distinct().count()
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year_month").parquet(history_path))
+    (staged.drop("seq").write.mode("errorifexists").partitionBy("year_month")
+     .parquet(fs.join(history_path, f"seq={seq}")))
     return n
 
 

@@ -3,18 +3,19 @@
 import os
 
 from reliefgap.plans import coverage, crisis, mismatch, projects, quality
+from reliefgap.sources.sinks import current_version_path, read_table
 
 
 def test_summary_is_written_partitioned_by_year(spark, sf001, tmp_path):
     out = str(tmp_path / "crisis_summary")
     n = crisis.publish_crisis_summary(spark, sf001, out)
     assert n == crisis.crisis_summary(spark, sf001).count()
-    assert any(d.startswith("year=") for d in os.listdir(out))
-    back = spark.read.parquet(out)
+    assert any(d.startswith("year=") for d in os.listdir(current_version_path(spark, out)))
+    back = read_table(spark, out)
     assert back.count() == n and "year" in back.columns
-    # rerun replaces data instead of appending
+    # a rerun publishes a new current version instead of appending
     assert crisis.publish_crisis_summary(spark, sf001, out) == n
-    assert spark.read.parquet(out).count() == n
+    assert read_table(spark, out).count() == n
 
 
 def test_ingest_splits_valid_and_quarantined_rows(spark, sf001, tmp_path):
@@ -24,7 +25,7 @@ def test_ingest_splits_valid_and_quarantined_rows(spark, sf001, tmp_path):
         good, bad = str(tmp_path / f"{publish.__name__}_ok"), str(tmp_path / f"{publish.__name__}_bad")
         counts = publish(spark, sf001, good, bad)
         assert counts["valid"] == clean(spark, sf001).count()
-        q = spark.read.parquet(bad)
+        q = read_table(spark, bad)
         assert q.count() == counts["quarantined"]
         assert q.filter("reason IS NULL").count() == 0
 
@@ -34,7 +35,7 @@ def test_coverage_csv_and_reports(spark, sf001, tmp_path):
     report = coverage.publish_crisis_plan_coverage(spark, sf001, out)
     assert report["crisis_months_lost"] == 0
     assert report["audit"]["flags_opposite"][0] == 0
-    back = spark.read.option("header", True).csv(out)
+    back = read_table(spark, out, fmt="csv", header=True)
     assert back.columns == coverage.MERGED_COLUMNS
     assert back.count() == report["rows"]
 

@@ -26,17 +26,22 @@ def test_write_table_reports_rows_and_partitions(spark, tmp_path):
     df = spark.range(10).withColumn("year", (F.col("id") % 2 + 2024).cast("int"))
     out = str(tmp_path / "t")
     assert sinks.write_table(df, out, columns=["year", "id"], partition_by=["year"]) == 10
-    assert {"_SUCCESS", "year=2024", "year=2025"} <= set(os.listdir(out))
-    assert spark.read.parquet(out).count() == 10
+    assert {"_SUCCESS", "year=2024", "year=2025"} <= set(os.listdir(os.path.join(out, "version=1")))
+    assert sinks.read_table(spark, out).count() == 10
+    # a second publish replaces the current table and deletes nothing
+    assert sinks.write_table(df.limit(3).select("id"), out) == 3
+    assert sorted(os.listdir(out)) == ["version=1", "version=2"]
+    assert sinks.read_table(spark, out).columns == ["id"]
 
 
 def test_csv_round_trip_keeps_order_and_empty_missing(spark, tmp_path):
     df = spark.createDataFrame([(1, None, '["a", "b"]')], "a int, b string, c string")
     out = str(tmp_path / "csv")
     assert sinks.write_csv(df, out, ["c", "a", "b"]) == 1
-    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    cur = sinks.current_version_path(spark, out)
+    text = "".join(open(os.path.join(cur, f)).read() for f in sorted(os.listdir(cur)) if f.endswith(".csv"))
     assert text.splitlines()[0] == "c,a,b"
-    back = spark.read.option("header", True).option("escape", '"').csv(out).first()
+    back = spark.read.option("header", True).option("escape", '"').csv(cur).first()
     assert (back.c, back.a, back.b) == ('["a", "b"]', "1", None)
 
 
