@@ -166,3 +166,72 @@ def test_drilldown_and_b2b_summary_match_pandas(spark, sf001):
         ok = g[g.requested_funds > 0]
         assert math.isclose(r.weighted_b2b, ok.target_beneficiaries.sum() / ok.requested_funds.sum(), rel_tol=1e-12)
     assert isinstance(emb, pd.DataFrame)
+
+
+def _json_first(t):
+    if t is None:
+        return None
+    s = t.strip()
+    if s.startswith("["):
+        try:
+            arr = json.loads(s)
+        except ValueError:
+            return s
+        if isinstance(arr, list):
+            return arr[0] if arr else None
+    return s
+
+
+def _sev_class(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return "Unknown"
+    for bound, name in ((1, "Very Low"), (2, "Low"), (3, "Medium"), (4, "High")):
+        if v < bound:
+            return name
+    return "Very High"
+
+
+def test_value_audit_matches_pandas(spark, sf01):
+    feed = _pdf(spark, sf01, "severity_feed").drop_duplicates()
+    classes = {"Very Low", "Low", "Medium", "High", "Very High"}
+
+    def nn(v):
+        return v is not None and not (isinstance(v, float) and math.isnan(v))
+
+    counts = Counter()
+    for r in feed.itertuples():
+        iso = _json_first(r.iso3)
+        iso = iso.strip().upper() if iso is not None else None
+        country = _json_first(r.country)
+        scope = r.regional_or_country.strip().lower() if r.regional_or_country is not None else None
+        sev = r.inform_severity_index if nn(r.inform_severity_index) else None
+        cat = r.inform_severity_category
+        counts["id_missing"] += r.crisis_id is None or r.crisis_id.strip() == ""
+        counts["iso3_format"] += iso is not None and not re.fullmatch(r"[A-Z]{3}", iso)
+        counts["stray_brackets"] += bool((iso and re.search(r"[\[\]]", iso)) or (country and re.search(r"[\[\]]", country)))
+        counts["scope_invalid"] += scope is not None and scope not in ("country", "regional")
+        if scope == "country" and r.iso3 is not None and r.iso3.strip().startswith("["):
+            try:
+                arr = json.loads(r.iso3.strip())
+                counts["scope_count"] += isinstance(arr, list) and len(arr) != 1
+            except ValueError:
+                pass
+        counts["severity_range"] += sev is not None and not (0.5 <= sev <= 5)
+        counts["severity_null"] += sev is None
+        counts["class_invalid"] += cat is not None and cat not in classes
+        counts["class_mismatch"] += cat is not None and sev is not None and cat != _sev_class(sev)
+        counts["class_without_score"] += cat is not None and sev is None
+        links = r.connected_crises
+        if links is not None:
+            s = links.strip()
+            ok = False
+            if s.startswith("["):
+                try:
+                    ok = isinstance(json.loads(s), list)
+                except ValueError:
+                    ok = False
+            counts["links_invalid"] += not ok
+    got = {r.check: (r.failing, r.total) for r in quality.audit_crisis_values(spark, sf01).collect()}
+    for check, (failing, total) in got.items():
+        assert total == len(feed)
+        assert failing == counts[check], check
