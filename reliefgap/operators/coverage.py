@@ -84,11 +84,11 @@ def covered_crises(crises: DataFrame, plan_funding: DataFrame) -> DataFrame:
 
     An equi-join on (country, year) with a containment filter, so a plan
     listing a location twice still matches once.  The funded plan rows are
-    a dimension of the plan catalogue and are broadcast; the crisis side is
-    never shuffled for this join.
+    a dimension of the plan catalogue; adaptive execution broadcasts them
+    when their measured size allows, so the crisis side is not shuffled.
     """
     funded = plan_funding.filter(F.col("hrp_funds_available"))
-    j = crises.join(F.broadcast(funded),
+    j = crises.join(funded,
                     (crises["iso3"] == funded["country_code"]) & (crises["crisis_year"] == funded["hrp_year"]),
                     "inner")
     j = j.filter(F.array_contains("locations", F.col("iso3")))
@@ -186,7 +186,7 @@ def affected_population(rows: DataFrame, population: DataFrame, impact: DataFram
     """Population and impact shares per coverage row; people affected and
     plan dollars per affected person."""
     pop = population.select(F.col("year").alias("crisis_year"), "iso3", "population")
-    j = rows.join(F.broadcast(pop), ["crisis_year", "iso3"], "left")
+    j = rows.join(pop, ["crisis_year", "iso3"], "left")
     j = j.withColumn("__ym", C.year_month_text("crisis_year", "crisis_month"))
     imp = impact.withColumnRenamed("year_month", "__ym")
     j = j.join(imp, ["__ym", "crisis_id"], "left").drop("__ym")

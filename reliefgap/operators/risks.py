@@ -51,7 +51,7 @@ def risk_table(parsed: DataFrame, geo: DataFrame) -> DataFrame:
         C.country_code("r.iso3").alias("iso3"), "r.country_name", "r.risk_level", "r.risk_title",
         "r.risk_description", "r.confidence_score", "r.factors")
     cent = centroid_lookup(geo.filter(F.col("iso3") != "-99"))
-    j = rows.join(F.broadcast(cent), "iso3", "inner")
+    j = rows.join(cent, "iso3", "inner")
     best = F.max("confidence_score").over(Window.partitionBy("reply_id"))
     j = j.withColumn("most_confident", F.coalesce(F.col("confidence_score") == best, F.lit(False)))
     return j.select(*RISK_COLUMNS)

@@ -31,16 +31,17 @@ def join_crisis_facts(crises: DataFrame, hrp: DataFrame, need: DataFrame,
                       b2b: DataFrame) -> DataFrame:
     """Left-join country-year facts onto crisis-months and fill the gaps.
 
-    The three fact tables hold at most one row per country-year, a set
-    bounded by the country code space times the year range, so they are
-    broadcast and the crisis table is never shuffled for these joins.
+    The three fact tables hold one row per country-year after map-side
+    aggregation.  No broadcast is forced: adaptive execution measures them
+    after their aggregation stage and broadcasts them when they are under
+    the broadcast threshold (so the crisis table is not shuffled), and
+    falls back to a shuffle join when dirty codes make them large.
     """
     keys = ["iso3", "year"]
     j = (crises
-         .join(F.broadcast(hrp), keys, "left")
-         .join(F.broadcast(need), keys, "left")
-         .join(F.broadcast(b2b.select(*keys, "target_beneficiaries", "b2b_ratio", "project_count")),
-               keys, "left"))
+         .join(hrp, keys, "left")
+         .join(need, keys, "left")
+         .join(b2b.select(*keys, "target_beneficiaries", "b2b_ratio", "project_count"), keys, "left"))
     return j.withColumns({
         "has_hrp": F.coalesce("has_hrp", F.lit(False)),
         "requirements_usd": F.coalesce("requirements_usd", F.lit(0.0)),
@@ -107,7 +108,7 @@ def centroid_lookup(geo: DataFrame) -> DataFrame:
 def crisis_centroids(crises: DataFrame, geo: DataFrame) -> DataFrame:
     """Map position of every country with filtered crises; (0, 0) if unknown."""
     codes = crises.select("iso3").filter(F.col("iso3").isNotNull()).distinct()
-    j = codes.join(F.broadcast(centroid_lookup(geo)), "iso3", "left")
+    j = codes.join(centroid_lookup(geo), "iso3", "left")
     return j.select(
         "iso3",
         F.coalesce("lat", F.lit(0.0)).alias("lat"),
@@ -116,7 +117,10 @@ def crisis_centroids(crises: DataFrame, geo: DataFrame) -> DataFrame:
 
 
 def attach_centroids(df: DataFrame, geo: DataFrame) -> DataFrame:
-    """lat/lng by iso3 from the bounded centroid dimension; (0, 0) when absent."""
-    j = df.join(F.broadcast(centroid_lookup(geo)), "iso3", "left")
+    """lat/lng by iso3 from the centroid dimension; (0, 0) when absent.
+
+    The dimension has one row per code; adaptive execution broadcasts it
+    after measuring it."""
+    j = df.join(centroid_lookup(geo), "iso3", "left")
     return j.withColumns({"lat": F.coalesce("lat", F.lit(0.0)),
                           "lng": F.coalesce("lng", F.lit(0.0))})
