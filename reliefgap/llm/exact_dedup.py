@@ -77,7 +77,9 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     single = flagged.where("not maybe").select("id", "digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     maybe = flagged.where("maybe")
     groups = maybe.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    shared = maybe.join(groups, "digest").select("id", "digest", "keep_id", "group_size")
+    # a join key of its own has both sides shuffled for the join, and Spark can then split a hot group
+    groups = groups.select(F.unhex("digest").alias("key"), "keep_id", "group_size")
+    shared = maybe.withColumn("key", F.unhex("digest")).join(groups, "key").select("id", "digest", "keep_id", "group_size")
     return single.unionByName(shared).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
