@@ -13,7 +13,6 @@ NULL and empty texts hold only the closing id.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reliefgap.llm.subwords import encode, encoder, read_ranks
 from reliefgap.session import ship_package, work_dir
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0) -> DataFrame:
+def tokenize(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0) -> DataFrame:
     """Every document's ids and its place in its partition.
 
     Columns: the id, ``part`` (partition), ``place`` (ids before it there),
@@ -34,26 +34,23 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
     ``end_id`` last).
     """
     ship_package(docs.sparkSession)
-    with open(tokenizer_path, encoding="utf-8") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([T.StructField(id_col, id_type), T.StructField("part", T.IntegerType()), T.StructField("place", T.LongType()),
                            T.StructField("size", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from reliefgap.llm.subwords import SubwordEncoder
-        encoder, part, place = SubwordEncoder(vocabulary.value), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4")
+        vocabulary, part, place = encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 some = batch.slice(first, 500)
-                ids = [np.concatenate([encoder.ids(t.as_py() or ""), end]) for t in some.column(1)]
+                ids = [np.array([*encode(vocabulary, t.as_py() or ""), end_id], "<u4") for t in some.column(1)]
                 sizes = np.array([len(i) for i in ids], np.int64)
                 places = place + np.cumsum(sizes) - sizes
                 place += int(sizes.sum())
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(places), pa.array(sizes),
-                     pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())], [f.name for f in schema])
+                     pa.array([i.tobytes() for i in ids], pa.binary())], [f.name for f in schema])
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
@@ -82,16 +79,14 @@ def pack(tokens: DataFrame, id_col: str = "doc_id", length: int = 1024) -> DataF
             .select(id_col, "piece.start", "piece.length", "doc_tokens", "piece.sequence_id", "piece.offset", "piece.ids"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                    length: int = 1024) -> DataFrame:
     """Tokenizes and packs documents; see ``tokenize`` and ``pack``.
 
-    The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that the
-    environment variable TOKENIZER_DIR names.  Ids are written once, under
-    the session's shared checkpoint folder.
+    ``ranks_path`` is a vocabulary file as ``subwords.read_ranks`` takes it.
+    Ids are written once, under the session's shared checkpoint folder.
     """
     spark = docs.sparkSession
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     table = work_dir(spark, "tokens")
-    tokenize(docs, path, id_col, text_col).write.option("compression", "zstd").parquet(table)
+    tokenize(docs, read_ranks(ranks_path), id_col, text_col).write.option("compression", "zstd").parquet(table)
     return pack(spark.read.parquet(table), id_col, length)

@@ -1,94 +1,45 @@
-"""Subword ids of whole texts from a public tokenizer file.
-
-Corpora repeat their words, so every task keeps the ids of the chunks it
-has met.  A chunk is the text between two single spaces, with the first of
-them: byte-level tokenizers always start a new piece there, so the chunks'
-ids joined are the text's ids.  Where other white space touches a space,
-the text is encoded as it stands.
-"""
+"""Subword ids of whole texts from a public byte-level vocabulary."""
 
 from __future__ import annotations
 
+import base64
+import os
 import re
 from collections.abc import Iterator
-from itertools import chain
-
-import numpy as np
 
+#: How the vocabulary splits text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 #: Long texts are encoded in pieces of about this many characters.
-PIECE = 1_000_000
+PIECE = 500_000
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 
 
+def read_ranks(path: str | None = None) -> str:
+    """The vocabulary file; by default ``byte_bpe_50k.tiktoken`` in the
+    folder that the environment variable TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as f:
+        return f.read()
+
+
+def encoder(ranks: str):
+    """An encoder for the ranks; the end-of-text mark has the id after them."""
+    import tiktoken
+    table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+
+
 def pieces(text: str) -> Iterator[str]:
-    """Cuts a long text where a new subword always starts."""
+    """Cuts a long text at single spaces, where a new subword always starts."""
     start = 0
     while len(text) - start > PIECE and (cut := _BREAK.search(text, start + PIECE)):
         yield text[start:cut.start()]
         start = cut.start()
-    yield text[start:] if start else text
-
-
-class SubwordEncoder:
-    """Encodes texts as the tokenizer would, remembering chunks.
-
-    ``limit`` bounds the chunks remembered; the memory starts anew beyond
-    it, which changes speed only.
-    """
-
-    def __init__(self, tokenizer_json: str, limit: int = 300_000):
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._limit = limit
-        self._forget()
-
-    def _forget(self) -> None:
-        self._codes: dict[str, int] = {}
-        self._size, self._start = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
-        self._ids, self._used = np.zeros(4096, np.uint32), 0
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, chunks: list[str]) -> None:
-        if len(self._codes) + len(chunks) > self._limit:
-            self._forget()
-        encoded = self._encode([" " + c for c in chunks])
-        size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        first, used = len(self._codes), self._used
-        self._size = _put(self._size, first, size)
-        self._start = _put(self._start, first, used + np.cumsum(size) - size)
-        self._ids = _put(self._ids, used, flat)
-        self._used += len(flat)
-        self._codes.update(zip(chunks, range(first, first + len(chunks))))
-
-    def ids(self, text: str) -> np.ndarray:
-        """The ids of one text as unsigned 32-bit integers."""
-        return np.concatenate([self._piece(p) for p in pieces(text)])
-
-    def _piece(self, piece: str) -> np.ndarray:
-        opening, *chunks = piece.split(" ")
-        new = [c for c in dict.fromkeys(chunks) if c not in self._codes]
-        if opening != opening.rstrip() or any(not c or c != c.strip() for c in new):
-            return np.array(self._encode([piece])[0], np.uint32)
-        if new:
-            self._learn(new)
-            if len(self._codes) == len(new):  # the memory began anew
-                self._learn([c for c in dict.fromkeys(chunks) if c not in self._codes])
-        head = np.array(self._encode([opening])[0] if opening else [], np.uint32)
-        if not chunks:
-            return head
-        found = np.array([self._codes[c] for c in chunks])
-        size = self._size[found]
-        ends = np.cumsum(size)
-        return np.concatenate([head, self._ids[np.repeat(self._start[found] - ends + size, size) + np.arange(ends[-1])]])
+    yield text[start:]
 
 
-def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
-    """Writes values at a position, doubling the array as needed."""
-    need = at + len(values)
-    if need > len(array):
-        array = np.concatenate([array, np.zeros(max(need, 2 * len(array)) - len(array), array.dtype)])
-    array[at:need] = values
-    return array
+def encode(vocabulary, text: str) -> list[int]:
+    """All ids of a text, the same as encoding it in one go."""
+    if len(text) <= PIECE:
+        return vocabulary.encode(text, allowed_special="all")
+    return [i for p in pieces(text) for i in vocabulary.encode(p, allowed_special="all")]

@@ -12,7 +12,8 @@ from reliefgap.llm.mixing import mix_sources, mixed_documents, route, source_tar
 from reliefgap.llm.packing import pack_documents
 
 # texts made up for the test
-TEXTS = ["Same text", "same TEXT", "SAME text", None, "", "É", "é", "one", "two  spaces", " lead", "tab\t x", "a" * 5000, "b c " * 3000]
+TEXTS = ["Same text", "same TEXT", "SAME text", None, "", "É", "é", "one", "two  spaces", " lead", "tab\t x", "a" * 5000, "b c " * 3000,
+         "it's <|endoftext|>\n\n x\u3000y \U0001f600", "word " * 120_000]
 
 
 def docs(spark, texts=TEXTS, parts=3):
@@ -40,9 +41,9 @@ def test_copy_groups_match_brute_force(spark):
 def test_drop_copies_keeps_columns_and_one_row_each(spark):
     left = drop_copies(docs(spark))
     assert left.columns == docs(spark).columns
-    assert sorted(r.doc_id for r in left.collect()) == [2, 4, 5, 6, 7, 8, 9, 10, 11, 12]
+    assert sorted(r.doc_id for r in left.collect()) == [2, *range(4, len(TEXTS))]
     twice = docs(spark).unionByName(docs(spark))
-    assert drop_copies(twice).count() == 10
+    assert drop_copies(twice).count() == len(TEXTS) - 3
     assert drop_copies(docs(spark).limit(0)).count() == 0 == copy_groups(docs(spark).limit(0)).count()
 
 
