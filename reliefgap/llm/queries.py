@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefgap.llm.exact_dedup import copy_groups
+from reliefgap.llm.language_id import fit, identify
 from reliefgap.llm.mixing import mix_sources
 from reliefgap.llm.packing import pack_documents
+from reliefgap.llm.simhash_dedup import near_groups
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,3 +30,17 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Words the mixture takes from every document."""
     return mix_sources(_documents(spark, tables)).select("doc_id", "size", "source_size", "target", "taken", "uses")
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_groups(_documents(spark, tables))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The predicted language of every document; a fifth of the documents,
+    chosen by a checksum of the id, is held out of the fitting."""
+    docs = _documents(spark, tables)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = identify(docs, fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
