@@ -9,6 +9,9 @@ from reliefgap.llm.exact_dedup import copy_groups
 from reliefgap.llm.language_id import fit, identify
 from reliefgap.llm.mixing import mix_sources
 from reliefgap.llm.packing import pack_documents
+from reliefgap.llm.personal_data import personal_data_by_document
+from reliefgap.llm.quality import judge
+from reliefgap.llm.secret_scan import secrets_by_document
 from reliefgap.llm.simhash_dedup import near_groups
 
 
@@ -44,3 +47,18 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = identify(docs, fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data_by_document(_documents(spark, tables))
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets found in every document."""
+    return secrets_by_document(_documents(spark, tables))
+
+
+def text_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality figures and the verdict on every document."""
+    return judge(_documents(spark, tables))
