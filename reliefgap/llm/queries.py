@@ -9,6 +9,7 @@ from reliefgap.llm.exact_dedup import copy_groups
 from reliefgap.llm.language_id import fit, identify
 from reliefgap.llm.mixing import mix_sources
 from reliefgap.llm.packing import pack_documents
+from reliefgap.llm.passages import remove_repeats
 from reliefgap.llm.personal_data import personal_data_by_document
 from reliefgap.llm.quality import judge
 from reliefgap.llm.secret_scan import secrets_by_document
@@ -62,3 +63,9 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 def text_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality figures and the verdict on every document."""
     return judge(_documents(spark, tables))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without its repeated passages."""
+    return remove_repeats(_documents(spark, tables)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
