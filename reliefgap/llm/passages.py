@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reliefgap.llm.text import whole
-from reliefgap.session import checkpoint, ship_package
+from reliefgap.session import ship_package, work_dir
 
-GRAM = 64
 #: Strings of a long text that are handled at once.
 CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5  # odd, so it has an inverse
@@ -55,9 +54,10 @@ def _powers(base: int, n: int) -> np.ndarray:
 def stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """First and last string start of each stretch, the hash of its anchor
     and that of the whole stretch with the anchor's place in it."""
-    hashes, strings, width = Hashes(data), len(data) - length + 1, length - GRAM + 1
-    grams = np.arange(len(data) - GRAM + 1)
-    rank = (hashes.of(grams, GRAM) & np.uint64(0xFFFFFFFF00000000)) | grams.astype(np.uint64)
+    gram = length // 2
+    hashes, strings, width = Hashes(data), len(data) - length + 1, length - gram + 1
+    grams = np.arange(len(data) - gram + 1)
+    rank = (hashes.of(grams, gram) & np.uint64(0xFFFFFFFF00000000)) | grams.astype(np.uint64)
     blocks = np.full(-(-len(rank) // width) * width, np.iinfo(np.uint64).max)
     blocks[:len(rank)] = rank
     blocks = blocks.reshape(-1, width)
@@ -68,7 +68,7 @@ def stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     high = np.append(low[1:], strings) - 1
     at = anchor[low]
     whole_hash = hashes.of(low, high - low + length) ^ ((at - low).astype(np.uint64) * np.uint64(_BASE))
-    return low, high, hashes.of(at, GRAM), whole_hash
+    return low, high, hashes.of(at, gram), whole_hash
 
 
 def _rows(docs: DataFrame, work, schema: str) -> DataFrame:
@@ -84,6 +84,13 @@ def _rows(docs: DataFrame, work, schema: str) -> DataFrame:
     return docs.mapInArrow(run, kinds)
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows read back from a compressed table in the shared folder."""
+    path = work_dir(rows.sparkSession, "passages")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     """Runs (mark, low, high) of starts of strings that occur again.
 
@@ -94,9 +101,9 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
             low, high, anchor, stretch = stretches(data[first:first + CHUNK + length - 1], length)
             yield np.full(len(low), mark), low + first, high + first, anchor, stretch
 
-    rows = checkpoint(_rows(texts, cut, "mark long, low long, high long, anchor long, stretch long"))
+    rows = _written(_rows(texts, cut, "mark long, low long, high long, anchor long, stretch long"))
     kinds = rows.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("mark", "low", "high")).alias("one"))
-    kinds = checkpoint(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
+    kinds = _written(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
                                   .select(F.col("anchor").alias("of"), "kinds", "fewest"), F.col("anchor") == F.col("of")))
     same = kinds.where("copies > 1").select(F.col("anchor").alias("a"), F.col("stretch").alias("s"))
     full = rows.join(same, (F.col("anchor") == F.col("a")) & (F.col("stretch") == F.col("s"))).select("mark", "low", "high")
@@ -111,7 +118,7 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
             found = Hashes(data[part["low"]:part["high"] + length]).of(start, length)
             yield (np.full(len(start), mark), start + part["low"], np.full(len(start), part["anchor"]), found, np.full(len(start), part["copies"]))
 
-    single = checkpoint(_rows(texts.join(open_, F.col("mark") == F.col("in")).select("mark", "data", "parts"), strings,
+    single = _written(_rows(texts.join(open_, F.col("mark") == F.col("in")).select("mark", "data", "parts"), strings,
                               "mark long, start long, anchor long, string long, copies long"))
     again = single.groupBy("anchor", "string").agg(F.count("*").alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1")
     more = (single.where("copies = 1").join(again.select(F.col("anchor").alias("a"), F.col("string").alias("s")),
