@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reliefgap.llm.exact_dedup import copy_groups
 from reliefgap.llm.language_id import fit, identify
+from reliefgap.llm.lm_scores import score_texts
 from reliefgap.llm.mixing import mix_sources
 from reliefgap.llm.packing import pack_documents
 from reliefgap.llm.passages import remove_repeats
@@ -69,3 +70,11 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without its repeated passages."""
     return remove_repeats(_documents(spark, tables)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probabilities of every text; a seventh of the documents, chosen by
+    a checksum of the id, is held out of the training."""
+    docs = _documents(spark, tables)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
