@@ -26,6 +26,12 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
 
 
+def is_string_array(c) -> Column:
+    """Whether text is exactly one JSON array of double-quoted strings."""
+    item = r'"(?:[^"\\]++|\\.)*+"'
+    return F.coalesce(col(c).rlike(rf"^\[\s*+(?:{item}\s*+(?:,\s*+{item}\s*+)*+)?\]$"), F.lit(False))
+
+
 def json_first(c) -> Column:
     """First element of JSON-array text; '[]' gives NULL; other text as is.
 
@@ -34,13 +40,13 @@ def json_first(c) -> Column:
     """
     t = strip_ws(c)
     arr = F.from_json(t, ARRAY_OF_STRINGS)
-    return F.when(t.startswith("[") & arr.isNotNull(), F.get(arr, 0)).otherwise(t)
+    return F.when(is_string_array(t) & arr.isNotNull(), F.get(arr, 0)).otherwise(t)
 
 
 def json_string_array(c) -> Column:
     """Parse JSON-array text into array<string>; NULL unless it is an array."""
     t = strip_ws(c)
-    return F.when(t.startswith("["), F.from_json(t, ARRAY_OF_STRINGS))
+    return F.when(is_string_array(t), F.from_json(t, ARRAY_OF_STRINGS))
 
 
 def country_code(c) -> Column:

@@ -120,6 +120,22 @@ def b2b_percentiles(rows: DataFrame) -> DataFrame:
     return r.withColumn("pct_outlier", (F.col("b2b_percentile") < 0.10) | (F.col("b2b_percentile") > 0.90))
 
 
+def _strangest(scored: DataFrame, key: str, cut: float, contamination: float):
+    """Whether a row is among the share with the highest scores.
+
+    Rows that tie at the cut are taken by the hash of their key.
+    """
+    score = F.col("iso_score")
+    n, above, ties = scored.agg(F.count("*"), F.count_if(score > cut), F.count_if(score == cut)).first()
+    need = min(round(contamination * n) - above, ties)
+    if need <= 0 or ties < 2:
+        return score > cut
+    place = F.shiftrightunsigned(F.xxhash64(key), 11).cast("double")
+    share = min((need - 0.5) / (ties - 1), 1.0)
+    last = ranking.quantiles(scored.where(score == cut).select(place.alias("place")), [], "place", {"last": (share, "linear")}).first()["last"]
+    return (score > cut) | ((score == cut) & (place <= last))
+
+
 def forest_flags(rows: DataFrame, features: list[str], key: str = "row_key", trees: int = 200,
                  contamination: float = 0.1, seed: int = 42):
     """Isolation-forest score ``iso_score`` and ``forest_outlier`` (score above
@@ -138,7 +154,7 @@ def forest_flags(rows: DataFrame, features: list[str], key: str = "row_key", tre
         "cut": (1 - contamination, "linear"), "lo": (0.0, "linear"), "hi": (1.0, "linear")}).first()
     if got is None or got["cut"] is None:
         return scored.withColumn("forest_outlier", F.lit(False)), (0.0, 0.0, 0.0)
-    flagged = scored.withColumn("forest_outlier", F.col("iso_score") > F.lit(float(got["cut"])))
+    flagged = scored.withColumn("forest_outlier", _strangest(scored, key, float(got["cut"]), contamination))
     return flagged, (float(got["cut"]), float(got["lo"]), float(got["hi"]))
 
 

@@ -28,7 +28,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """Reply rows with the parsed array (``items``) and a ``reason`` that is
     NULL for readable replies."""
     body = strip_fence("reply_text")
-    items = F.when(body.startswith("[") & body.endswith("]"), F.from_json(body, RISK_SCHEMA))
+    # inside an object, text after the array makes the whole unparseable
+    inside = F.from_json(F.concat(F.lit('{"items":'), body, F.lit("}")), f"items {RISK_SCHEMA}", {"allowSingleQuotes": "false"})
+    items = F.when(body.startswith("[") & body.endswith("]"), inside["items"])
     all_objects = F.forall(items, lambda x: x.isNotNull())
     reason = (F.when(body.isNull() | (body == ""), F.lit("empty reply"))
               .when(~body.startswith("["), F.lit("not a JSON array"))

@@ -7,6 +7,8 @@ headers of the severity feed are normalised and aliased.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,11 +60,13 @@ def read_severity_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def read_tagged_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """CSV whose second line is a row of '#' tags: the tag row is dropped
+    """CSV whose second line is a row of '#' tags: the row with a tag in
+    every filled cell is dropped, data cells may start with '#' too,
     and the columns are cast to ``schema`` (bad values become NULL)."""
     df = _read_text_csv(spark, path)
-    first = df.columns[0]
-    df = df.filter(~F.coalesce(F.col(first).startswith("#"), F.lit(False)))
+    tagged = [F.coalesce(F.col(c).startswith("#"), F.lit(True)) for c in df.columns]
+    some = F.coalesce(*[F.col(c) for c in df.columns]).isNotNull()
+    df = df.filter(~(reduce(and_, tagged) & some))
     cols = []
     for f in schema.fields:
         c = F.col(f.name) if f.name in df.columns else F.lit(None)

@@ -68,8 +68,15 @@ def merge_kind_rows(rows: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Current rows: each month from its highest written sequence."""
-    rows = spark.read.schema(STORED).parquet(path)
+    """Current rows: each month from its highest finished sequence.
+
+    A sequence whose write was interrupted has no ``_SUCCESS`` and is ignored.
+    """
+    done = [fs.join(path, n) for n in fs.list_dirs(spark, path)
+            if n.startswith("seq=") and fs.exists(spark, fs.join(path, n, "_SUCCESS"))]
+    if not done:
+        return spark.createDataFrame([], STORED)
+    rows = spark.read.schema(STORED).option("basePath", path).parquet(*done)
     latest = rows.groupBy("year_month").agg(F.max("seq").alias("seq"))
     return rows.join(latest, ["year_month", "seq"], "left_semi")
 
