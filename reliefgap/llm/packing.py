@@ -44,7 +44,7 @@ def tokenize(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 some = batch.slice(first, 500)
-                ids = [np.array([*encode(vocabulary, t.as_py() or ""), end_id], "<u4") for t in some.column(1)]
+                ids = [np.append(encode(vocabulary, t.as_py() or ""), end_id).astype("<u4") for t in some.column(1)]
                 sizes = np.array([len(i) for i in ids], np.int64)
                 places = place + np.cumsum(sizes) - sizes
                 place += int(sizes.sum())

@@ -7,6 +7,8 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
+
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -38,8 +40,6 @@ def pieces(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def encode(vocabulary, text: str) -> list[int]:
+def encode(vocabulary, text: str) -> np.ndarray:
     """All ids of a text, the same as encoding it in one go."""
-    if len(text) <= PIECE:
-        return vocabulary.encode(text, allowed_special="all")
-    return [i for p in pieces(text) for i in vocabulary.encode(p, allowed_special="all")]
+    return np.concatenate([vocabulary.encode_to_numpy(p, allowed_special="all") for p in pieces(text)])
