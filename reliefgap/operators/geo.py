@@ -11,8 +11,8 @@ from reliefgap.functions import columns as C
 from reliefgap.session import ship_package
 
 RING = "array<array<double>>"
-# Upper bound on candidate countries: one per three-letter code.
-MAX_COUNTRIES = 26 ** 3
+# Candidate countries that are broadcast; more are matched in blocks of this size.
+BLOCK_ROWS = 2048
 
 
 def outer_ring_vertices(shape) -> "F.Column":
@@ -51,44 +51,55 @@ def map_metrics(geo: DataFrame, metrics: DataFrame) -> DataFrame:
         (ov / 5).alias("oversight_scaled"))
 
 
-def nearest_country(points: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame:
-    """Nearest candidate by squared degree distance (ties: smaller iso3).
+def _closest(lat: np.ndarray, lng: np.ndarray, countries: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Code and squared distance of each point's nearest country; the
+    countries are in code order, so the smaller code wins ties."""
+    d = ((lat[:, None] - countries["lat"].to_numpy(float)) ** 2 + (lng[:, None] - countries["lng"].to_numpy(float)) ** 2)
+    best = np.argmin(d, axis=1)
+    return countries["iso3"].to_numpy()[best], d[np.arange(len(lat)), best]
 
-    The candidate table has at most one row per three-letter code, a bound
-    that is checked; it is broadcast and each Arrow batch of points is
-    matched with one NumPy distance matrix per batch.
+
+def nearest_country(points: DataFrame, candidates: DataFrame, key: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Nearest candidate by squared degree distance (ties: smaller iso3);
+    NULL for a point without coordinates, or where there is no candidate.
+
+    Up to ``block_rows`` candidates are broadcast and matched per Arrow
+    batch of points; more are matched with the different coordinates block
+    by block, and each coordinate keeps the best of its blocks.
     """
-    cand = candidates.select("iso3", "lat", "lng").filter(
-        F.col("iso3").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()).distinct()
-    rows = cand.orderBy("iso3").limit(MAX_COUNTRIES + 1).collect()
-    if len(rows) > MAX_COUNTRIES:
-        raise ValueError("more candidate countries than three-letter codes")
-    codes = np.array([r["iso3"] for r in rows], dtype=object)
-    lat = np.array([r["lat"] for r in rows], dtype=float)
-    lng = np.array([r["lng"] for r in rows], dtype=float)
-    spark = points.sparkSession
-    ship_package(spark)
-    b = spark.sparkContext.broadcast((codes, lat, lng))
-    out_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in points.select(*key).schema.fields])
-    out_schema += ", nearest_iso3 string, distance_sq double"
-    cols = list(key)
-
-    def run(batches):
-        codes_, lat_, lng_ = b.value
-        for pdf in batches:
-            res = pdf[cols].copy()
-            if len(codes_) == 0 or len(pdf) == 0:
-                res["nearest_iso3"] = None
-                res["distance_sq"] = np.nan
-            else:
-                d = (pdf["lat"].to_numpy(float)[:, None] - lat_[None, :]) ** 2 \
-                    + (pdf["lng"].to_numpy(float)[:, None] - lng_[None, :]) ** 2
-                idx = np.argmin(d, axis=1)
-                res["nearest_iso3"] = codes_[idx]
-                res["distance_sq"] = d[np.arange(len(pdf)), idx]
-                bad = pdf["lat"].isna().to_numpy() | pdf["lng"].isna().to_numpy()
-                res.loc[bad, "nearest_iso3"] = None
-                res.loc[bad, "distance_sq"] = np.nan
-            yield pd.DataFrame(res)
-
-    return points.select(*key, "lat", "lng").mapInPandas(run, out_schema)
+    ship_package(points.sparkSession)
+    cand = candidates.select("iso3", "lat", "lng").dropna().distinct()
+    hit = "lat double, lng double, nearest_iso3 string, distance_sq double"
+    places = points.select(F.col("lat").cast("double"), F.col("lng").cast("double")).dropna().distinct()
+    first = cand.orderBy("iso3").limit(block_rows + 1).collect()
+    if len(first) <= block_rows:
+        countries = points.sparkSession.sparkContext.broadcast(pd.DataFrame(first, columns=["iso3", "lat", "lng"]))
+
+        def match(batches):
+            for pdf in batches:
+                there = pdf["lat"].notna() & pdf["lng"].notna() & (len(countries.value) > 0)
+                pdf["nearest_iso3"], pdf["distance_sq"] = None, np.nan
+                if there.any():
+                    codes, distance = _closest(pdf["lat"][there].to_numpy(float), pdf["lng"][there].to_numpy(float), countries.value)
+                    pdf.loc[there, "nearest_iso3"], pdf.loc[there, "distance_sq"] = codes, distance
+                yield pdf.drop(columns=["lat", "lng"])
+
+        kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in points.select(*key).schema)
+        return points.select(*key, "lat", "lng").mapInPandas(match, f"{kept}, nearest_iso3 string, distance_sq double")
+
+    def match_blocks(near: pd.DataFrame, countries: pd.DataFrame) -> pd.DataFrame:
+        if near.empty or countries.empty:
+            return pd.DataFrame({"lat": [], "lng": [], "nearest_iso3": [], "distance_sq": []})
+        codes, distance = _closest(near["lat"].to_numpy(), near["lng"].to_numpy(), countries.sort_values("iso3"))
+        return pd.DataFrame({"lat": near["lat"], "lng": near["lng"], "nearest_iso3": codes, "distance_sq": distance})
+
+    blocks = {"place": -(-places.count() // block_rows) or 1, "country": -(-cand.count() // block_rows)}
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        return (df.withColumn(own, F.pmod(F.xxhash64(*df.columns), F.lit(blocks[own])))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks[other] - 1).cast("long")))))
+
+    best = (dealt(places, "place", "country").groupBy("place", "country")
+            .cogroup(dealt(cand, "country", "place").groupBy("place", "country")).applyInPandas(match_blocks, hit)
+            .groupBy("lat", "lng").agg(F.min(F.struct("distance_sq", "nearest_iso3")).alias("best")))
+    return points.select(*key, "lat", "lng").join(best, ["lat", "lng"], "left").select(*key, "best.nearest_iso3", "best.distance_sq")

@@ -235,3 +235,13 @@ def test_value_audit_matches_pandas(spark, sf01):
     for check, (failing, total) in got.items():
         assert total == len(feed)
         assert failing == counts[check], check
+
+
+def test_nearest_country_takes_any_number_of_candidates(spark):
+    from reliefgap.operators.geo import nearest_country
+    points = spark.createDataFrame([(i % 40, i % 7 * 1.5, i % 11 * 2.0) for i in range(60)] + [(90, None, 1.0)], "id int, lat double, lng double")
+    countries = spark.createDataFrame([(f"C{i:02}", i % 9 * 1.0, i % 13 * 1.0) for i in range(50)] + [(None, 0.0, 0.0)], "iso3 string, lat double, lng double")
+    at_once, in_blocks = (sorted(map(str, nearest_country(points, countries, ["id"], n).collect())) for n in (50, 8))
+    assert at_once == in_blocks and len(at_once) == 61
+    none = nearest_country(points, countries.limit(0), ["id"]).collect()
+    assert len(none) == 61 and {r.nearest_iso3 for r in none} == {None}
