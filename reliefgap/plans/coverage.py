@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,11 @@ class CoverageParts:
     plan_funding: DataFrame
     covered: DataFrame
     overlooked: DataFrame
-    union: DataFrame
+
+    @cached_property
+    def union(self) -> DataFrame:
+        """Both kinds with their row numbers, written when first needed."""
+        return checkpoint(CV.union_coverage(self.covered, self.overlooked))
 
 
 def parts(t: Tables, match_year: bool = True) -> CoverageParts:
@@ -43,12 +48,11 @@ def parts(t: Tables, match_year: bool = True) -> CoverageParts:
                               CV.clean_plan_funding(t.plan_funding))
     covered = CV.covered_crises(crises, pf)
     overlooked = CV.overlooked_crises(crises, covered, match_year)
-    union = checkpoint(CV.union_coverage(covered, overlooked))
-    return CoverageParts(crises, pf, covered, overlooked, union)
+    return CoverageParts(crises, pf, covered, overlooked)
 
 
-def merged_frame(t: Tables) -> DataFrame:
-    p = parts(t)
+def merged_frame(t: Tables, p: CoverageParts | None = None) -> DataFrame:
+    p = p or parts(t)
     pop = CV.carry_population(t.population_counts)
     return CV.affected_population(p.union, pop, CV.merge_impact(t.crisis_impact))
 
@@ -109,10 +113,11 @@ def crisis_plan_coverage(spark: SparkSession, root: str) -> DataFrame:
 def publish_crisis_plan_coverage(spark: SparkSession, root: str, csv_path: str) -> dict:
     """Write the coverage table as CSV and report the audit and lost keys."""
     t = Tables(spark, root)
-    merged = checkpoint(merged_frame(t).select(*MERGED_COLUMNS))
+    p = parts(t)
+    merged = checkpoint(merged_frame(t, p).select(*MERGED_COLUMNS))
     rows = sinks.write_csv(merged, csv_path, MERGED_COLUMNS)
     audit = {r["check"]: (r["failing"], r["total"]) for r in CV.coverage_checks(merged).collect()}
-    lost = lost_crisis_months(parts(t)).count()
+    lost = lost_crisis_months(p).count()
     return {"rows": rows, "audit": audit, "crisis_months_lost": lost}
 
 
