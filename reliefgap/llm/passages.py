@@ -102,15 +102,19 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
             yield np.full(len(low), mark), low + first, high + first, anchor, stretch
 
     rows = _written(_rows(texts, cut, "mark long, low long, high long, anchor long, stretch long"))
-    kinds = rows.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("mark", "low", "high")).alias("one"))
-    kinds = _written(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
-                                  .select(F.col("anchor").alias("of"), "kinds", "fewest"), F.col("anchor") == F.col("of")))
-    same = kinds.where("copies > 1").select(F.col("anchor").alias("a"), F.col("stretch").alias("s"))
-    full = rows.join(same, (F.col("anchor") == F.col("a")) & (F.col("stretch") == F.col("s"))).select("mark", "low", "high")
-
-    # one of each different stretch that shares its anchor with a stretch found once
-    open_ = (kinds.where("kinds > 1 and fewest = 1").groupBy(F.col("one.mark").alias("in"))
-             .agg(F.collect_list(F.struct("one.low", "one.high", "anchor", F.col("copies").alias("copies"))).alias("parts")))
+    kinds = _written(rows.groupBy("anchor", "stretch").agg(F.count("*").alias("copies")))
+    # anchors of different stretches, one of which was found once
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 and fewest = 1")
+    mixed = _written(mixed.select(F.col("anchor").alias("of")))
+    met = kinds.join(mixed, F.col("anchor") == F.col("of"), "left").where("copies > 1 or of is not null")
+    met = met.select(F.col("anchor").alias("a"), F.col("stretch").alias("s"), "copies", F.col("of").isNotNull().alias("mixed"))
+    met = _written(rows.join(met, (F.col("anchor") == F.col("a")) & (F.col("stretch") == F.col("s"))).drop("a", "s"))
+    full = met.where("copies > 1").select("mark", "low", "high")
+
+    # one of each different stretch of the mixed anchors, whose strings are compared
+    open_ = met.where("mixed").groupBy("anchor", "stretch").agg(F.min(F.struct("mark", "low", "high", "copies")).alias("one"))
+    open_ = _written(open_.groupBy(F.col("one.mark").alias("in"))
+                     .agg(F.collect_list(F.struct("one.low", "one.high", "anchor", F.col("one.copies").alias("copies"))).alias("parts")))
 
     def strings(mark: int, data: bytes, parts: list[dict]):
         for part in parts:
@@ -138,7 +142,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = whole(text_col)
     texts = docs.select(F.xxhash64(F.col(id_col).cast("string"), text).alias("mark"), F.col(id_col).alias("id"), text.cast("binary").alias("data"))
     starts = repeated_starts(texts.select("mark", "data").where(F.length("data") >= length), length)
-    runs = starts.groupBy(F.col("mark").alias("in")).agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("runs"))
+    runs = _written(starts.groupBy(F.col("mark").alias("in")).agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("runs")))
     kinds = T.StructType([T.StructField("id", docs.schema[id_col].dataType), *T._parse_datatype_string(
         "n_bytes long, n_removed long, n_spans long, spans array<struct<start: long, end: long>>, kept binary")])
 
