@@ -79,6 +79,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "search_questions": _schema(
         ("question_id", L), ("asked_at", TS), ("kind", S), ("question", S),
         ("project_code", S), ("k", I)),
+    "project_vectors": _schema(
+        ("vector_id", L), ("project_key", S), ("model_name", S),
+        ("embedded_at", TS), ("embedding", T.ArrayType(T.FloatType()))),
     "embeddings": _schema(
         ("vec_id", L), ("embedding", T.ArrayType(T.FloatType())),
         ("label", I)),
