@@ -11,7 +11,7 @@ fixed patterns fail.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefgap.llm.spans import by_document, find
@@ -46,6 +46,18 @@ def _valid() -> Column:
             .when(F.col("kind") == "card", F.length(digits).between(14, 19) & luhn).otherwise(F.length(digits).between(10, 15)))
 
 
+def _outside(candidates: DataFrame, base: DataFrame) -> DataFrame:
+    """The candidates that share no character with a base span.
+
+    Of the base spans that begin before a candidate ends, none may end after
+    it begins.
+    """
+    rows = candidates.withColumn("base", F.lit(False)).unionByName(base)
+    place = F.when(F.col("base"), F.col("start")).otherwise(F.col("end"))
+    upto = F.max(F.when(F.col("base"), F.col("end"))).over(Window.partitionBy("id", "mark").orderBy(place, "base"))
+    return rows.withColumn("upto", upto).where(~F.col("base") & (F.coalesce("upto", F.lit(0)) <= F.col("start"))).select(*candidates.columns)
+
+
 def spread(edges: DataFrame, rounds: int = 3) -> DataFrame:
     """Scores the graph of (pattern, instance, kind), kind NULL if unknown.
 
@@ -72,8 +84,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = find(docs, PATTERNS | {"candidate": _CANDIDATE}, id_col, text_col)
     base = rows.where((F.col("kind") != "candidate") & _valid()).withColumn("base", F.lit(True))
     word = F.lower(F.regexp_extract("left", r"([\p{L}]+)[^\p{L}0-9\n]{0,3}$", 1))
-    fixed = "|".join(p.replace(r"|\G", "") for k, (_, p) in PATTERNS.items())
-    free = rows.where((F.col("kind") == "candidate") & (F.length("value") >= 6) & ~F.col("value").rlike(fixed))
+    free = _outside(rows.where("kind = 'candidate'"), base).where(F.length("value") >= 6)
     edges = base.select(word.alias("pattern"), F.col("value").alias("instance"), "kind").unionByName(
         free.select(word.alias("pattern"), F.col("value").alias("instance"), F.lit(None).cast("string").alias("kind")))
     found = spread(edges.where("pattern != ''")).select(F.col("instance").alias("value"), F.col("kind").alias("new_kind"))

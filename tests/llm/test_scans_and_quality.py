@@ -63,6 +63,14 @@ def test_contexts_find_identifiers_the_patterns_miss(spark):
     assert [(r.instance, r.kind) for r in got] == [("joe(at)b1", "email")]
 
 
+def test_local_numbers_are_found_from_their_context(spark):
+    # made-up phone numbers
+    texts = [f"phone +49 30 {7654000 + i} or write" for i in range(12)] + ["my phone 030-1234567 rings", "card 4111-1111-1111-1111 and phone x4111111111111111"]
+    spans = {r.doc_id: r.spans for r in personal_data_by_document(docs(spark, texts)).collect()}
+    assert spans[12] == "phone:9:20"
+    assert spans[13] == "card:5:24,card:36:52"  # the last word holds a card number
+
+
 def test_secrets_match_the_plain_patterns_and_add_random_words(spark):
     rows = secrets_by_document(docs(spark, SECRET)).collect()
     check(rows, SECRET, [
