@@ -3,10 +3,11 @@
 Fixed patterns find e-mail and IP addresses, card and phone numbers.  These
 seeds teach lexical patterns: the word before an identifier.  Patterns and
 identifiers form a graph that is scored in turns.  A pattern's score is the
-share of its identifiers known to be of a kind; an unknown identifier's
-score is the chance that at least one of its patterns is right.  Those above
-``CONFIDENT`` join the known ones, so new identifiers are found where the
-fixed patterns fail.
+share of a kind among its known words: identifiers of any kind, and dates,
+times, amounts and short words, which are none.  Unknown words do not count
+against it.  An unknown word's score is the chance that at least one of its
+patterns is right.  Those above ``CONFIDENT`` join the known ones, until a
+turn adds none, so new identifiers are found where the fixed patterns fail.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ PATTERNS = {
 }
 #: Words with a digit or @ that could be identifiers.
 _CANDIDATE = ("[0-9@]", r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+")
+#: Numbers that identify nobody: years, dates, times, amounts and ordinals.
+_ORDINARY = (r"^[^\p{L}0-9]*(?:[12][0-9]{3}(?:[-/\x{2013}][0-9]{2,4})?|[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2(?:[0-9]{2}){1,2}"
+             r"|[0-9]{1,2}(?::[0-9]{2}){1,2}|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]+\.[0-9]{1,2}|[0-9]+(?:s|st|nd|rd|th))[^\p{L}0-9]*$")
+#: The kind of words known to be no identifiers.
+NONE = "none"
 CONFIDENT = 0.8
 #: Known identifiers a pattern needs.
 SUPPORT = 3
@@ -58,24 +64,26 @@ def _outside(candidates: DataFrame, base: DataFrame) -> DataFrame:
     return rows.withColumn("upto", upto).where(~F.col("base") & (F.coalesce("upto", F.lit(0)) <= F.col("start"))).select(*candidates.columns)
 
 
-def spread(edges: DataFrame, rounds: int = 3) -> DataFrame:
-    """Scores the graph of (pattern, instance, kind), kind NULL if unknown.
+def spread(edges: DataFrame) -> DataFrame:
+    """Scores the graph of (pattern, instance, kind), kind NULL if unknown
+    and ``NONE`` for what is no identifier.
 
     Returns the (instance, kind) pairs found beyond the known ones.
     """
     edges = checkpoint(edges.distinct())
-    known = edges.where("kind is not null").select("instance", "kind").distinct()
-    unknown = edges.where("kind is null").select("pattern", "instance")
-    totals = edges.select("pattern", "instance").distinct().groupBy("pattern").agg(F.count("*").alias("total"))
-    found = None
-    for _ in range(rounds):
-        sure = known if found is None else known.unionByName(found)
-        support = edges.select("pattern", "instance").distinct().join(sure, "instance").groupBy("pattern", "kind").agg(F.count("*").alias("hits"))
-        good = (support.where(F.col("hits") >= SUPPORT).join(totals, "pattern").withColumn("score", F.col("hits") / (F.col("total") + 0.1))
-                .where(F.col("score") >= CONFIDENT))
-        scored = unknown.join(good, "pattern").groupBy("instance", "kind").agg((1 - F.exp(F.sum(F.log(1 - F.col("score"))))).alias("score"))
-        found = checkpoint(scored.where(F.col("score") >= CONFIDENT).groupBy("instance").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")))
-    return found
+    pairs = edges.select("pattern", "instance").distinct()
+    known = edges.where("kind is not null").select("instance", "kind", F.lit(False).alias("new")).distinct()
+    while True:
+        support = pairs.join(known, "instance").groupBy("pattern", "kind").agg(F.count("*").alias("hits"))
+        totals = support.groupBy("pattern").agg(F.sum("hits").alias("total"))
+        good = (support.where((F.col("hits") >= SUPPORT) & (F.col("kind") != NONE)).join(totals, "pattern")
+                .withColumn("score", F.col("hits") / (F.col("total") + 0.1)).where(F.col("score") >= CONFIDENT))
+        scored = (edges.where("kind is null").select("pattern", "instance").join(good, "pattern").join(known.select("instance"), "instance", "left_anti")
+                  .groupBy("instance", "kind").agg((1 - F.exp(F.sum(F.log(1 - F.col("score"))))).alias("score")))
+        found = checkpoint(scored.groupBy("instance").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")).withColumn("new", F.lit(True)))
+        if found.isEmpty():
+            return known.where("new").select("instance", "kind")
+        known = checkpoint(known.unionByName(found))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -84,9 +92,10 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = find(docs, PATTERNS | {"candidate": _CANDIDATE}, id_col, text_col)
     base = rows.where((F.col("kind") != "candidate") & _valid()).withColumn("base", F.lit(True))
     word = F.lower(F.regexp_extract("left", r"([\p{L}]+)[^\p{L}0-9\n]{0,3}$", 1))
-    free = _outside(rows.where("kind = 'candidate'"), base).where(F.length("value") >= 6)
+    free = _outside(rows.where("kind = 'candidate'"), base)
+    ordinary = (F.length("value") < 6) | F.col("value").rlike(_ORDINARY)
     edges = base.select(word.alias("pattern"), F.col("value").alias("instance"), "kind").unionByName(
-        free.select(word.alias("pattern"), F.col("value").alias("instance"), F.lit(None).cast("string").alias("kind")))
+        free.select(word.alias("pattern"), F.col("value").alias("instance"), F.when(ordinary, NONE).alias("kind")))
     found = spread(edges.where("pattern != ''")).select(F.col("instance").alias("value"), F.col("kind").alias("new_kind"))
     added = free.join(found, "value").withColumn("kind", F.col("new_kind")).withColumn("base", F.lit(False))
     return base.unionByName(added.select(*base.columns))

@@ -71,6 +71,15 @@ def test_local_numbers_are_found_from_their_context(spark):
     assert spans[13] == "card:5:24,card:36:52"  # the last word holds a card number
 
 
+def test_unknown_words_do_not_count_against_a_context(spark):
+    rows = [("phone", f"+4930{i}", "phone") for i in range(7)] + [("phone", f"030-{i}", None) for i in range(20)]
+    for k in range(5):  # each context is only known by what the one before it gave
+        rows += [(f"context{k}", f"{'030' if k == 0 else k}-{i}", None) for i in range(5)] + [(f"context{k}", f"{k + 1}-{i}", None) for i in range(5)]
+    rows += [("in", f"+4930{i}", "phone") for i in range(5)] + [("in", f"{1990 + i}", "none") for i in range(9)] + [("in", "123456", None)]
+    got = {r.instance: r.kind for r in spread(spark.createDataFrame(rows, "pattern string, instance string, kind string")).collect()}
+    assert got == {i: "phone" for _, i, kind in rows if kind is None and i != "123456"}
+
+
 def test_secrets_match_the_plain_patterns_and_add_random_words(spark):
     rows = secrets_by_document(docs(spark, SECRET)).collect()
     check(rows, SECRET, [
