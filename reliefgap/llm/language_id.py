@@ -5,7 +5,9 @@ weights) and from lexicons of frequent words; learned transition weights tie
 neighbouring words together.  Forward-backward turns these into a
 probability of each language for each word, in chains of ``CHAIN`` words.  A
 document's language is the one with the largest mean probability over its
-words, and that mean is the score.
+words, and that mean is the score.  How certain the words' labels are is told
+apart from it: the mean of each word's largest probability, which stays high
+in a text of several languages.
 
 The field is fitted by gradient ascent on a bounded sample of labelled
 documents (see ``fit``), laid end to end so that chains hold switches.
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reliefgap.llm.text import whole
 from reliefgap.session import ship_package
 
 CHAIN = 64
@@ -164,10 +167,10 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
 
 
 def identify(docs: DataFrame, model: Field | None, id_col: str = "doc_id", text_col: str = "text", runs: bool = False) -> DataFrame:
-    """The id, ``lang_pred`` and ``score`` of every document.
+    """The id, ``lang_pred``, ``score`` and ``certainty`` of every document.
 
     Texts that are NULL or have no letter, and all texts if there is no
-    model, get ``und`` and score 0.  ``runs`` adds the runs of words with
+    model, get ``und``, score 0 and certainty 0.  ``runs`` adds the runs of words with
     the same most probable language: (lang, first word, words).
     """
     spark = docs.sparkSession
@@ -175,7 +178,7 @@ def identify(docs: DataFrame, model: Field | None, id_col: str = "doc_id", text_
     shared = spark.sparkContext.broadcast(pickle.dumps(model))
     run_type = T.ArrayType(T.StructType([T.StructField("lang", T.StringType()), T.StructField("start", T.LongType()), T.StructField("words", T.LongType())]))
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType()), *([T.StructField("runs", run_type)] if runs else [])])
+                           T.StructField("score", T.DoubleType()), T.StructField("certainty", T.DoubleType()), *([T.StructField("runs", run_type)] if runs else [])])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = pickle.loads(shared.value)
@@ -184,8 +187,8 @@ def identify(docs: DataFrame, model: Field | None, id_col: str = "doc_id", text_
             for first in range(0, batch.num_rows, 256):
                 some = batch.slice(first, 256)
                 texts = [t.as_py() or "" for t in some.column(1)]
-                langs, scores, found = _label(memory, texts, runs)
-                columns = [some.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
+                langs, scores, certain, found = _label(memory, texts, runs)
+                columns = [some.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(certain, pa.float64())]
                 if runs:
                     columns.append(pa.array(found, pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("words", pa.int64())]))))
                 yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
@@ -215,12 +218,12 @@ class _Memory:
         return np.array([code[w] for w in words], np.int64)
 
 
-def _label(memory: _Memory, texts: list[str], runs: bool) -> tuple[list[str], list[float], list[list]]:
+def _label(memory: _Memory, texts: list[str], runs: bool) -> tuple[list[str], list[float], list[float], list[list]]:
     field = memory.field
-    langs, scores, found = [UNKNOWN] * len(texts), [0.0] * len(texts), [[] for _ in texts]
+    langs, scores, certain, found = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts), [[] for _ in texts]
     known = [i for i, t in enumerate(texts) if field and any(map(str.isalpha, t))]
     if not known:
-        return langs, scores, found
+        return langs, scores, certain, found
     words = [texts[i].lower().split() for i in known]
     sizes = np.array([len(w) for w in words])
     rows = memory.rows([w for ws in words for w in ws])
@@ -230,23 +233,28 @@ def _label(memory: _Memory, texts: list[str], runs: bool) -> tuple[list[str], li
     share = np.zeros((len(known), len(field.languages)))
     np.add.at(share, owner, (chance * used[..., None]).sum(axis=1))
     share /= sizes[:, None]
+    sure = np.bincount(owner, (chance.max(axis=2) * used).sum(axis=1), len(known)) / sizes
     for k, i in enumerate(known):
         langs[i], scores[i] = field.languages[int(share[k].argmax())], float(min(share[k].max(), 1.0))
+        certain[i] = float(min(sure[k], 1.0))
     if runs:
         best = chance.argmax(axis=2)
         for k, i in enumerate(known):
             mine = best[owner == k][used[owner == k]]
             cut = np.flatnonzero(np.diff(mine, prepend=-1))
             found[i] = [{"lang": field.languages[mine[a]], "start": int(a), "words": int(b - a)} for a, b in zip(cut, [*cut[1:], len(mine)])]
-    return langs, scores, found
+    return langs, scores, certain, found
 
 
 def keep_identified(docs: DataFrame, model: Field | None, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """The documents whose language is known with at least that score.
+    """The documents whose words have a language with at least that mean
+    certainty, in however many languages; without a model, all with letters.
 
     Rows without an id stay.
     """
-    rejected = (identify(docs, model, id_col, text_col).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
+    if model is None:
+        return docs.where(F.col(id_col).isNull() | whole(text_col).rlike(r"\p{L}"))
+    rejected = (identify(docs, model, id_col, text_col).where((F.col("lang_pred") == UNKNOWN) | (F.col("certainty") < least))
                 .select(F.col(id_col).alias("rejected")).distinct())
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"))
     return rows.join(rejected, F.col("row_id") == F.col("rejected"), "left_anti").select("row.*")

@@ -50,6 +50,21 @@ def test_held_out_documents_and_switches_are_labelled(spark, docs):
     assert kept.columns == odd.columns and {r.doc_id for r in kept.collect()} == {1, None}
 
 
+def test_documents_in_several_languages_stay(spark):
+    rng = random.Random(5)  # three made-up languages with letters of their own
+    say = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randint(3, 6))) for _ in range(n))
+    rows = [(i, say(("aeiou", "xyzqk", "lmnrs")[i % 3], 60), ("aa", "bb", "cc")[i % 3]) for i in range(120)]
+    model = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    mixed = spark.createDataFrame([(1, " ".join([say("aeiou", 40), say("xyzqk", 30), say("lmnrs", 30)])), (2, "12 . 5")], "doc_id long, text string")
+    assert identify(mixed, model).where("doc_id = 1").first().score < 0.5
+    assert [r.doc_id for r in keep_identified(mixed, model).collect()] == [1]
+
+
+def test_without_a_model_all_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "a word"), (2, "12 . 5"), (3, None), (4, "été 3"), (None, "7")], "doc_id long, text string")
+    assert {r.doc_id for r in keep_identified(docs, None).collect()} == {1, 4, None}
+
+
 def test_without_labels_everything_is_undetermined(docs):
     model = fit(docs.where("lang is null"))
     assert model is None and {r.lang_pred for r in identify(docs, model).collect()} == {"und"}
