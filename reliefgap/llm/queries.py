@@ -77,4 +77,4 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     a checksum of the id, is held out of the training."""
     docs = _documents(spark, tables)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+    return score_texts(docs, ~held_out).withColumn("held_out", held_out)
