@@ -3,10 +3,11 @@
 Long words with digits are candidates.  Each is tested as the narrowest
 encoding it fits: a chi-squared test of uniform characters, a runs test of
 upper and lower halves of the alphabet, and a test of equal neighbours.  A
-candidate that any test rejects is not random.  For the others, the chance
-that ordinary text repeats characters so rarely shrinks with length; these
-chances go through false-discovery control over all candidates, so short
-words need stronger evidence.
+candidate that any test rejects is not random.  For the others there are two
+chances that ordinary text looks like this: that it repeats characters so
+rarely, and that it has such pairs of neighbours, by the pairs counted over
+the corpus.  The smaller one goes through false-discovery control over all
+candidates, so short words need stronger evidence.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefgap.llm.spans import by_document, find
+from reliefgap.llm.text import whole
 from reliefgap.session import checkpoint
 
 KINDS = ["assign", "access", "hex", "random"]
@@ -71,6 +73,37 @@ def randomness(rows: DataFrame) -> DataFrame:
     return rows.withColumn("random", F.least(uniform, runs_chance, serial) >= REJECT).withColumn("chance", chance)
 
 
+def _neighbours(rows: DataFrame) -> DataFrame:
+    """Each ``value``'s pairs of neighbours, the first after a space."""
+    marked = F.concat(F.lit(" "), "value")
+    return rows.select("*", F.explode(F.transform(F.sequence(F.lit(1), F.length("value")), lambda i: F.substring(marked, i, F.lit(2)))).alias("pair"))
+
+
+def pair_chances(docs: DataFrame, text_col: str) -> DataFrame:
+    """Log chance of a character after another in the words of the corpus
+    that are too short to be candidates, each pair seen once more."""
+    words = (docs.select(F.explode(F.regexp_extract_all(whole(text_col), F.lit("[A-Za-z0-9+/_-]++"), F.lit(0))).alias("value"))
+             .where(F.length("value") < 16).groupBy("value").agg(F.count("*").alias("times")))
+    seen = _neighbours(words).groupBy("pair").agg(F.sum("times").alias("times"))
+    letters = [*ENCODINGS["base64"]]
+    every = docs.sparkSession.createDataFrame([(a + b,) for a in [" ", *letters] for b in letters], "pair string")
+    times = F.coalesce("times", F.lit(0)) + 1
+    return every.join(seen, "pair", "left").select("pair", F.log(times / F.sum(times).over(Window.partitionBy(F.left("pair", F.lit(1))))).alias("log_chance"))
+
+
+def unlike_text(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Lowers ``chance`` where the pairs of neighbours are stronger evidence.
+
+    A word's chance as text, divided by its chance as random characters, is
+    an upper bound on how often text looks that random (Markov's inequality).
+    It is multiplied by the number of encodings, and the smaller of both
+    chances by two for the choice.
+    """
+    text = _neighbours(rows.select("value")).join(F.broadcast(pairs), "pair").groupBy("value").agg(F.sum("log_chance").alias("text"))
+    ratio = len(ENCODINGS) * F.exp(F.col("text") + F.length("value") * F.log("k"))
+    return rows.join(text, "value").withColumn("chance", F.least(2 * F.least("chance", ratio), F.lit(1.0))).drop("text")
+
+
 def discoveries(rows: DataFrame) -> DataFrame:
     """The rows whose chance passes false-discovery control over all rows.
 
@@ -91,7 +124,8 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     long_enough = (F.col("kind") != "assign") | (F.length(F.regexp_extract("value", _ASSIGN, 2)) >= 6)
     base = rows.where((F.col("kind") != "random") & long_enough).withColumn("base", F.lit(True))
     words = rows.where((F.col("kind") == "random") & F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))
-    tested = checkpoint(randomness(words.select("value").distinct()).where("random").select("value", "chance"))
+    likely = checkpoint(randomness(words.select("value").distinct()).where("random").select("value", "k", "chance"))
+    tested = checkpoint(unlike_text(likely, checkpoint(pair_chances(docs, text_col))))
     found = discoveries(tested).select(F.col("value").alias("secret"))
     added = words.join(found, F.col("value") == F.col("secret")).withColumn("base", F.lit(False))
     return base.unionByName(added.select(*base.columns))

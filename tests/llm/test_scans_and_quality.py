@@ -89,6 +89,20 @@ def test_secrets_match_the_plain_patterns_and_add_random_words(spark):
     assert spans[5] == "random:6:86" and "random" not in spans[6]
 
 
+def test_short_keys_stand_out_from_ordinary_words(spark):
+    rng = random.Random(8)  # made-up keys and sentences
+    common = "the report from our office says that water and food reached 250 families in 2019 while Health teams visited 12 camps near Aden".split()
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=k)) for k in (16, 18, 20, 24, 32, 40) for _ in range(20)]
+    keys = [k for k in keys if any(map(str.isdigit, k))]
+    ordinary = ["-".join(rng.choices(common, k=6)) + "-2019" for _ in range(100)]
+    texts = [" ".join([*rng.choices(common, k=60), w, *rng.choices(common, k=60)]) for w in keys + ordinary]
+    found = {r.doc_id for r in secrets_by_document(docs(spark, texts)).collect() if "random" in r.spans}
+    for size in (16, 18, 20, 24, 32, 40):
+        mine = [i for i, k in enumerate(keys) if len(k) == size]
+        assert len(found & set(mine)) >= 0.9 * len(mine), size
+    assert not found & set(range(len(keys), len(texts)))
+
+
 def plain_figures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     grams = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
