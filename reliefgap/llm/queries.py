@@ -12,6 +12,7 @@ from reliefgap.llm.mixing import mix_sources
 from reliefgap.llm.packing import pack_documents
 from reliefgap.llm.passages import remove_repeats
 from reliefgap.llm.personal_data import personal_data_by_document
+from reliefgap.llm.phrases import mine_phrases
 from reliefgap.llm.quality import judge
 from reliefgap.llm.secret_scan import secrets_by_document
 from reliefgap.llm.simhash_dedup import near_groups
@@ -78,3 +79,8 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = _documents(spark, tables)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language that hold together most strongly."""
+    return mine_phrases(_documents(spark, tables))
