@@ -9,8 +9,8 @@ phrase, and its size is the phrase's count.  Partitions too small to hold a
 frequent phrase are left unsorted.
 
 Equal suffixes are counted before they are sent.  Leading pairs that make up
-a noticeable share of the corpus are dealt out by all their words instead,
-and their counts added up afterwards, so no pair gathers in one task.
+a noticeable share of the corpus are dealt out by the third word as well, and
+their counts added up afterwards, so no pair gathers in one task.
 
 Words travel as 64-bit hashes.  The count of single words shows whether two
 words share one, and another seed is taken if so; counts are exact.  NULL
@@ -181,7 +181,7 @@ def count_phrases(docs: DataFrame, seed: int, depth: int, fewest: int, groups: i
             route = _mix(ids[runs[0]], ids[runs[1]])
             split = np.isin(route, hot)
             rest = route[split]
-            for k in runs[2:]:
+            for k in runs[2:3]:
                 rest = _mix(rest, np.where(k[split] >= 0, ids[k[split]], np.uint64(0)))
             to = (route % np.uint64(groups)).astype(np.int64)
             to[split] = (rest % np.uint64(groups)).astype(np.int64) + groups
