@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reliefgap.llm.text import whole
+from reliefgap.llm.text import keyed, whole
 from reliefgap.session import ship_package
 
 CHAIN = 64
@@ -108,15 +108,15 @@ class Field:
 
 def sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int, characters: int) -> list:
     """Passages of the labelled documents with the lowest hashed ids."""
-    place = F.xxhash64(F.col(id_col).cast("string"))
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    first = (labelled.select(F.col(id_col).alias("picked"), lang_col, place.alias("place"))
-             .withColumn("n", F.row_number().over(Window.partitionBy(lang_col).orderBy("place", "picked")))
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string")).alias("place"))
+    first = (labelled.select(F.col("id").alias("picked"), "lang", "place")
+             .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place", "picked")))
              .where(F.col("n") <= per_language).select("picked").distinct())
-    start = F.pmod(place, F.greatest(F.length(text_col) - characters, F.lit(1))) + 1
-    rows = labelled.join(F.broadcast(first), F.col(id_col) == F.col("picked"))
-    passage = F.substring(F.col(text_col), start.cast("int"), F.lit(characters))
-    return sorted((r.place, r.lang, r.text) for r in rows.select(place.alias("place"), F.col(lang_col).alias("lang"), passage.alias("text")).collect())
+    start = F.pmod("place", F.greatest(F.length("text") - characters, F.lit(1))) + 1
+    rows = labelled.join(F.broadcast(first), F.col("id") == F.col("picked"))
+    passage = F.substring("text", start.cast("int"), F.lit(characters))
+    return sorted((r.place, r.lang, r.text) for r in rows.select("place", "lang", passage.alias("text")).collect())
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -250,11 +250,12 @@ def keep_identified(docs: DataFrame, model: Field | None, id_col: str = "doc_id"
     """The documents whose words have a language with at least that mean
     certainty, in however many languages; without a model, all with letters.
 
-    Rows without an id stay.
+    Each row is judged by its own text, also where ids repeat.  Rows without
+    an id stay.
     """
     if model is None:
         return docs.where(F.col(id_col).isNull() | whole(text_col).rlike(r"\p{L}"))
-    rejected = (identify(docs, model, id_col, text_col).where((F.col("lang_pred") == UNKNOWN) | (F.col("certainty") < least))
-                .select(F.col(id_col).alias("rejected")).distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"))
-    return rows.join(rejected, F.col("row_id") == F.col("rejected"), "left_anti").select("row.*")
+    rows = keyed(docs, id_col, text_col)
+    rejected = (identify(rows, model, "key", "text").where((F.col("lang_pred") == UNKNOWN) | (F.col("certainty") < least))
+                .where("key.id is not null").select(F.col("key").alias("rejected")).distinct())
+    return rows.join(rejected, F.col("key") == F.col("rejected"), "left_anti").select("row.*")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reliefgap.llm.components import components
+from reliefgap.llm.text import keyed
 from reliefgap.session import checkpoint, ship_package
 
 BITS = 64
@@ -225,12 +226,14 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with the smallest id of every near-duplicate group.
 
-    Rows without an id stay.
+    Of different near copies with the same id one stays, and of rows equal in
+    both all stay.  Rows without an id stay too, in place of the others of
+    their group.
     """
-    extra = (near_groups(docs, id_col=id_col, **options).where(F.col(id_col) != F.col("component_id"))
-             .select(F.col(id_col).alias("extra_id")).distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"))
-    return rows.join(extra, F.col("row_id") == F.col("extra_id"), "left_anti").select("row.*")
+    rows = keyed(docs, id_col, text_col)
+    extra = (near_groups(rows, id_col="key", **options).where(F.col("key") != F.col("component_id"))
+             .where("key.id is not null").select(F.col("key").alias("extra")).distinct())
+    return rows.join(extra, F.col("key") == F.col("extra"), "left_anti").select("row.*")

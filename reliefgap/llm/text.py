@@ -6,7 +6,7 @@ tab, form feed and carriage return; a word is a run of anything else.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,3 +26,10 @@ def ascii_lower(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
+
+
+def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Whole rows as ``row``, their ``text``, and as ``key`` the id with a
+    hash of the text, which tells rows with the same id apart."""
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(whole(text_col)).alias("mark"))
+    return docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), key.alias("key"))
