@@ -128,6 +128,12 @@ def project_dedupe(spark: SparkSession, root: str) -> DataFrame:
         "requested_funds", "target_beneficiaries", "b2b_ratio")
 
 
+def projects_frame(t: Tables) -> DataFrame:
+    """One row per project-year with its economics and text, as in
+    ``embeddings_frame``, but without the statistics and the forest."""
+    return PR.dedupe_projects(PR.project_text(_efficiency(t)))
+
+
 def embeddings_frame(t: Tables) -> DataFrame:
     return PR.dedupe_projects(economics(t)).select(*EMBEDDING_COLUMNS)
 
@@ -186,7 +192,7 @@ def project_drilldown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_cost_projects(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    emb = embeddings_frame(Tables(spark, root)).filter(F.col("cost_per_beneficiary").isNotNull())
+    emb = projects_frame(Tables(spark, root)).filter(F.col("cost_per_beneficiary").isNotNull())
     order = [F.col("cost_per_beneficiary").desc(), F.col("project_id")]
     return positioned(emb, k, order).select("position", "project_id", "project_name", "iso3",
                                             "cluster", "cost_per_beneficiary")
@@ -241,7 +247,7 @@ def b2b_rollup(emb: DataFrame) -> DataFrame:
 
 
 def project_b2b_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return b2b_rollup(embeddings_frame(Tables(spark, root)))
+    return b2b_rollup(checkpoint(projects_frame(Tables(spark, root)).select("iso3", "year", "b2b_ratio")))
 
 
 # --- legacy project table: budget anomalies and cluster benchmarks -----------
