@@ -33,3 +33,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def join(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [r.strip("/") for r in rest])
+
+
+def files_by_first_line(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The data files in the folder ``path`` (or the file itself) by their
+    first line; hidden and empty files are left out."""
+    fs, p = _fs(spark, path)
+    jvm, found = spark.sparkContext._jvm, {}
+    for s in fs.listStatus(p):
+        if s.isDirectory() or s.getLen() == 0 or s.getPath().getName()[0] in "._":
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(s.getPath()), "UTF-8"))
+        try:
+            found.setdefault(reader.readLine(), []).append(s.getPath().toString())
+        finally:
+            reader.close()
+    return found

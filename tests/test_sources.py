@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reliefgap.plans.landing import ingest_landed_files
 from reliefgap.sources import files, sinks
-from reliefgap.sources.tables import MissingColumnError, check_columns, load
+from reliefgap.sources.tables import SCHEMAS, MissingColumnError, check_columns, load
 
 
 def test_missing_required_column_fails(spark, tmp_path):
@@ -97,3 +98,60 @@ def test_population_responses_flatten(spark, tmp_path):
                                     '{"date": "2022", "value": null}, {"date": "MRV", "value": 5}]]')
     out = sorted(tuple(r) for r in files.flatten_population(spark, str(tmp_path / "pop")).collect())
     assert out == [(2022, "AAA", None), (2023, "AAA", 10)]
+
+
+# made-up plan rows: tags, quotes, line breaks, edge spaces and empty texts are data
+PLAN_LINES = ('name,code,year,note\n#name,#code,#date+year,#note\n#name,#code,#date+year,#note\n#12,,,\n'
+              '" a ""b"" ","x\r\ny",2024,""\n')
+
+
+def test_only_the_tag_line_is_removed(spark, tmp_path):
+    for n in range(3):
+        (tmp_path / f"{n}.csv").write_text(PLAN_LINES, newline="")
+    schema = T.StructType.fromDDL("year int, name string, code string, note string")
+    want = [(None, "#12", None, None), (None, "#name", "#code", "#note"), (2024, ' a "b" ', "x\r\ny", "")]
+    for rows in (files.read_csv_table(spark, str(tmp_path), schema, tag_line=True), files.read_tagged_csv(spark, str(tmp_path), schema)):
+        assert sorted(map(tuple, rows.collect()), key=str) == sorted(want * 3, key=str)
+
+
+def test_headers_may_differ_between_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("﻿Crisis ID,INFORM Severity Index\nAAA001,3.5\n")
+    (tmp_path / "b.csv").write_text("Severity,extra,crisis id\n4,x,AAA002\nbad,x,AAA003\n")
+    schema = T.StructType.fromDDL("crisis_id string, inform_severity_index double")
+    names = {"severity": "inform_severity_index"}
+    rows = files.read_csv_table(spark, str(tmp_path), schema, names).collect()
+    assert sorted(map(tuple, rows)) == [("AAA001", 3.5), ("AAA002", 4.0), ("AAA003", None)]
+    (tmp_path / "c.csv").write_text("crisis id\nAAA004\n")
+    with pytest.raises(MissingColumnError):
+        files.read_csv_table(spark, str(tmp_path), schema, names)
+
+
+def test_pages_become_a_typed_table(spark, tmp_path):
+    for day, text in (("2024-01-01", '[{"code": " a", "n": 7, "at": "2024-05-01 01:02:03.000004"}]'), ("2024-02-01", '{"results": [{"n": "x"}, {"code": "", "n": 1e3}]}')):
+        (tmp_path / f"fetched={day}").mkdir()
+        (tmp_path / f"fetched={day}" / "p.json").write_text(text)
+    schema = T.StructType.fromDDL("code string, n double, at timestamp")
+    rows = files.read_page_table(spark, str(tmp_path), schema).collect()
+    assert {(r.code, r.n, r["at"].microsecond if r["at"] else None) for r in rows} == {(" a", 7.0, 4), (None, None, None), ("", 1000.0, None)}
+    assert files.read_page_table(spark, str(tmp_path), schema, since="2024-01-15", where=F.col("n").isNotNull()).collect()[0].n == 1000
+
+
+def test_landed_files_are_published_and_reported(spark, tmp_path):
+    landed = tmp_path / "landed"
+    pages = {"funding": '{"data": [{"location_code": "AAA", "requirements_usd": 5, "reference_period_start": "2024-01-01"}]}',
+             "population": '[{"page": 1}, [{"countryiso3code": "AAA", "date": "2023", "value": 9}, {"countryiso3code": "", "date": "2023", "value": null}]]'}
+    for source, text in pages.items():
+        (landed / source).mkdir(parents=True)
+        (landed / source / "1.json").write_text(text)
+    for source, table in (("severity", "severity_feed"), ("plans", "plan_funding")):
+        (landed / source).mkdir()
+        names = SCHEMAS[table].names
+        row = {"crisis_id": "A1", "country_code": "AAA", "year": "2024", "inform_severity_index": "2.5", "requirements": "7"}
+        lines = [names, *([[f"#{n}" for n in names]] if source == "plans" else []), [row.get(n, "") for n in names]]
+        (landed / source / "1.csv").write_text("".join(",".join(x) + "\n" for x in lines))
+    got = ingest_landed_files(spark, str(landed), str(tmp_path / "out"))
+    assert sorted(map(tuple, got.collect())) == [("funding", 2024, 1, 1, 5.0), ("plans", 2024, 1, 1, 7.0),
+                                                 ("population", 2023, 2, 1, 9.0), ("severity", 2024, 1, 1, 2.5)]
+    (landed / "population" / "1.json").write_text('[{}, [{"date": "2023", "value": 9}]]')
+    with pytest.raises(MissingColumnError):
+        ingest_landed_files(spark, str(landed), str(tmp_path / "again"))
