@@ -32,9 +32,7 @@ from xxhash import xxh3_64_intdigest
 from reliefgap.session import checkpoint, ship_package
 
 #: Kinds of bytes: 0 in a word, 1 blank, 2 end of a piece.
-KINDS = np.zeros(256, np.uint8)
-KINDS[list(b" \t")], KINDS[list(b".,;:!?\n\x0b\x0c\r")] = 1, 2
-LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+KINDS = bytes(1 if b in b" \t" else 2 if b in b".,;:!?\n\x0b\x0c\r" else 0 for b in range(256))
 
 #: Bytes of text handled at once, pointers per group, and the share of all words, as 1 in so many, that makes a pair hot.
 SLICE, POINTERS, HOT = 8_000_000, 500_000, 2000
@@ -61,10 +59,10 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct words, and each word's place among them and its piece."""
     ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))]).astype(np.int64)
     start = int(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset]) if len(texts) else 0
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[start:start + ends[-1]]
-    if not len(data):
+    data = bytes(memoryview(texts.buffers()[2] or b"")[start:start + ends[-1]])
+    if not data:
         return [], np.zeros(0, np.int32), np.zeros(0, np.int64)
-    kinds = KINDS[data]
+    kinds = np.frombuffer(data.translate(KINDS), np.uint8)
     inside = kinds == 0
     edges = ends[(ends > 0) & (ends < len(data))]
     opens, closes = inside.copy(), inside.copy()
@@ -75,7 +73,7 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     opens, closes = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     breaks = np.sort(np.concatenate([np.flatnonzero(kinds == 2), edges]))
     offsets = np.concatenate([[0], np.cumsum(closes - opens)]).astype(np.int32)
-    words = pa.Array.from_buffers(pa.string(), len(opens), [None, pa.py_buffer(offsets), pa.py_buffer(LOWER[data[inside]])]).dictionary_encode()
+    words = pa.Array.from_buffers(pa.string(), len(opens), [None, pa.py_buffer(offsets), pa.py_buffer(np.frombuffer(data.lower(), np.uint8)[inside])]).dictionary_encode()
     return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(breaks, opens, "right")
 
 
@@ -171,6 +169,7 @@ def count_phrases(docs: DataFrame, seed: int, depth: int, fewest: int, groups: i
     """Counts of all phrases of 2 to ``depth`` words that occur ``fewest``
     times or more, as ``phrase`` (the words' ids) and ``n``."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        zstd = pa.Codec("zstd")
         for group, texts in (s for b in batches for s in _slices(b)):
             words, codes, pieces = split_words(texts)
             ids = _ids(group, words, seed)
@@ -191,14 +190,17 @@ def count_phrases(docs: DataFrame, seed: int, depth: int, fewest: int, groups: i
                 if len(some):
                     used, places = np.unique(runs[:, some], return_inverse=True)
                     own = np.where(used >= 0, ids[used], np.uint64(0))
-                    rows.append((to[some[0]], own.tobytes(), np.vstack([places.reshape(depth, -1), n[some]]).astype(np.int32).tobytes()))
+                    packed = np.vstack([places.reshape(depth, -1), n[some]]).astype(np.int32).tobytes()
+                    rows.append((to[some[0]], own.tobytes(), len(packed), zstd.compress(packed, asbytes=True)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))], ["to", "ids", "runs"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.int64(), pa.binary()))],
+                                                 ["to", "ids", "size", "runs"])
 
     def sort(table: pa.Table) -> pa.Table:
         keys, weights = [], []
-        for ids, runs in zip(table["ids"].to_pylist(), table["runs"].to_pylist()):
-            *places, n = np.frombuffer(runs, np.int32).reshape(depth + 1, -1)
+        zstd = pa.Codec("zstd")
+        for ids, size, runs in zip(*[table[c].to_pylist() for c in ("ids", "size", "runs")]):
+            *places, n = np.frombuffer(zstd.decompress(runs, size), np.int32).reshape(depth + 1, -1)
             keys.append(np.frombuffer(ids, np.int64)[np.vstack(places)])
             weights.append(n.astype(np.int64))
         keys, weights = np.hstack(keys), np.concatenate(weights)
@@ -212,7 +214,7 @@ def count_phrases(docs: DataFrame, seed: int, depth: int, fewest: int, groups: i
                 counts += totals.tolist()
         return pa.table({"phrase": pa.array(phrases, pa.list_(pa.int64())), "n": pa.array(counts, pa.int64())})
 
-    return (docs.mapInArrow(deal, "to long, ids binary, runs binary").groupBy("to").applyInArrow(sort, "phrase array<long>, n long")
+    return (docs.mapInArrow(deal, "to long, ids binary, size long, runs binary").groupBy("to").applyInArrow(sort, "phrase array<long>, n long")
             .groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest))
 
 
