@@ -9,8 +9,10 @@ spread instead:
    Spark pre-aggregates map-side;
 2. a bounded quantile sketch per group (``percentile_approx``) cuts each
    group's value range into up to ``buckets`` slices;
-3. slice totals (groups x buckets rows) give each slice a running offset;
-4. a window over (group, slice) numbers the values inside each slice.
+3. a slice that still holds more than ``LARGEST`` values is cut again at
+   borders of its own, so no task gets more however large a group is;
+4. slice totals give each slice a running offset;
+5. a window over (group, slice) numbers the values inside each slice.
 
 The result is exact: for every distinct value, ``lt`` rows of its group
 are smaller, ``eq`` are equal, and the group has ``n`` rows.  Ranks,
@@ -24,8 +26,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reliefgap.session import checkpoint
+
 DEFAULT_BUCKETS = 64
 
+#: Distinct values in a slice at most.
+LARGEST = 200_000
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; keeps one copy of keys."""
@@ -45,6 +52,15 @@ def _with_group(df: DataFrame, keys: list[str]):
     return df.withColumn("__all", F.lit(0)), ["__all"]
 
 
+def _slice(counts: DataFrame, keys: list[str], value: str, buckets: int) -> DataFrame:
+    """Cuts each group into up to ``buckets`` slices: ``__slice`` grows with
+    the value."""
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 10 * buckets).alias("__b"))
+    inside = F.size(F.filter("__b", lambda b: b < F.col(value))).cast("long")
+    return null_safe_join(counts, bounds, keys).withColumn("__slice", F.col("__slice") * buckets + inside).drop("__b")
+
+
 def value_ranks(df: DataFrame, keys: list[str], value: str,
                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Distinct (keys, value) with ``eq``, ``lt`` and ``n`` as described above.
@@ -54,21 +70,25 @@ def value_ranks(df: DataFrame, keys: list[str], value: str,
     df, gkeys = _with_group(df, keys)
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*gkeys, value).agg(F.count(F.lit(1)).alias("eq")))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*gkeys).agg(
-        F.percentile_approx(value, probs, 10 * buckets).alias("__b"),
-        F.sum("eq").alias("n"))
-    c = null_safe_join(counts, bounds, gkeys)
-    c = c.withColumn("__bucket", F.size(F.filter("__b", lambda b: b < F.col(value)))).drop("__b")
-    per_bucket = c.groupBy(*gkeys, "__bucket").agg(F.sum("eq").alias("__bn"))
-    wb = Window.partitionBy(*gkeys).orderBy("__bucket")
-    per_bucket = per_bucket.withColumn("__off", F.sum("__bn").over(wb) - F.col("__bn")).drop("__bn")
-    c = null_safe_join(c, per_bucket, gkeys + ["__bucket"])
-    wv = (Window.partitionBy(*gkeys, "__bucket").orderBy(value)
+    c = checkpoint(_slice(counts.withColumn("__slice", F.lit(0).cast("long")), gkeys, value, buckets))
+    parts = gkeys + ["__slice"]
+    while True:
+        sizes = c.groupBy(*parts).agg(F.count("*").alias("__values"), F.sum("eq").alias("__bn"))
+        large = sizes.filter(F.col("__values") > LARGEST).select(*parts, F.lit(True).alias("__large"))
+        if large.isEmpty():
+            break
+        c = null_safe_join(c, large, parts, "left")
+        whole = c.filter(F.col("__large").isNull()).withColumn("__slice", F.col("__slice") * buckets)
+        cut = _slice(c.filter("__large").withColumn("__of", F.col("__slice")), gkeys + ["__of"], value, buckets).drop("__of")
+        c = checkpoint(whole.unionByName(cut).drop("__large"))
+    group = Window.partitionBy(*gkeys)
+    offsets = sizes.select(*parts, (F.sum("__bn").over(group.orderBy("__slice")) - F.col("__bn")).alias("__off"),
+                           F.sum("__bn").over(group).alias("n"))
+    c = null_safe_join(c, offsets, parts)
+    wv = (Window.partitionBy(*parts).orderBy(value)
           .rowsBetween(Window.unboundedPreceding, -1))
     c = c.withColumn("lt", F.col("__off") + F.coalesce(F.sum("eq").over(wv), F.lit(0)))
-    c = c.drop("__bucket", "__off")
-    return c.drop("__all") if not keys else c
+    return c.select(*keys, value, "eq", "lt", "n")
 
 
 def attach_ranks(df: DataFrame, keys: list[str], value: str,

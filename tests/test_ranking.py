@@ -56,3 +56,27 @@ def test_global_quantile(spark):
     assert np.isclose(q["p25"], np.quantile(pdf["v"].dropna(), 0.25))
     assert q["n"] == pdf["v"].notna().sum()
     assert df.filter(F.col("v").isNull()).count() > 0
+
+
+def test_large_slices_are_cut_again(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    values = np.concatenate([rng.lognormal(0, 3, 3000), np.arange(500) / 1e6, [5.0] * 300])
+    df = spark.createDataFrame([("hot" if i % 5 else None, float(v)) for i, v in enumerate(values)], "g string, v double")
+    monkeypatch.setattr(R, "LARGEST", 20)
+    sizes = []
+
+    def watched(of):
+        made = checkpoint(of)
+        sizes.append(made.groupBy("g", "__slice").count().agg(F.max("count")).first()[0])
+        return made
+
+    checkpoint = R.checkpoint
+    monkeypatch.setattr(R, "checkpoint", watched)
+    got = R.value_ranks(df, ["g"], "v", buckets=4).toPandas()
+    assert len(sizes) > 2 and sizes[-1] <= 20
+    for name, own in df.toPandas().groupby("g", dropna=False)["v"]:
+        rows = got[got["g"].isna() if pd.isna(name) else got["g"] == name]
+        own = np.sort(own.to_numpy())
+        assert len(rows) == len(np.unique(own)) and (rows["n"] == len(own)).all()
+        assert (rows["lt"] == np.searchsorted(own, rows["v"], "left")).all()
+        assert (rows["lt"] + rows["eq"] == np.searchsorted(own, rows["v"], "right")).all()
