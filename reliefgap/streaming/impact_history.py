@@ -4,9 +4,9 @@ The history is stored partitioned by ``year_month``.  Appending a batch
 re-merges only the months the batch touches: the current rows of those
 months and the batch's rows are merged (latest fetch per kind wins, the
 larger value on equal fetch times) and written as a new sequence of those
-months.  The current history takes each month from its highest sequence,
-so a month present in a batch replaces that month's rows, and nothing is
-ever deleted.  The merge is idempotent, so running a batch twice, or
+months.  A short list names the folder that holds each month's current rows,
+so a month present in a batch replaces that month's rows, a read opens
+current files only, and nothing is ever deleted.  The merge is idempotent, so running a batch twice, or
 again in a later run, leaves the current history unchanged.
 """
 
@@ -22,6 +22,8 @@ from reliefgap.functions import columns as C
 from reliefgap.operators.coverage import CONDITION_VALUES, IMPACT_VALUES, month_label
 from reliefgap.sources import fs
 
+#: Where the lists of current folders are; Spark skips names with an underscore.
+LISTS = "_current"
 OUTPUT_COLUMNS = ["year_month", "crisis_id", *IMPACT_VALUES]
 STORED = T.StructType(
     [T.StructField("crisis_id", T.StringType()),
@@ -67,18 +69,28 @@ def merge_kind_rows(rows: DataFrame) -> DataFrame:
         *[latest(v, "conditions") for v in CONDITION_VALUES])
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Current rows: each month from its highest finished sequence.
+def current_folders(spark: SparkSession, path: str) -> dict[str, int]:
+    """The month folders that hold current rows, with their sequence.
 
-    A sequence whose write was interrupted has no ``_SUCCESS`` and is ignored.
+    Each finished batch leaves a list of them, of one line a month.  A batch
+    whose write was interrupted has none, or no ``_SUCCESS``, and is ignored.
     """
-    done = [fs.join(path, n) for n in fs.list_dirs(spark, path)
-            if n.startswith("seq=") and fs.exists(spark, fs.join(path, n, "_SUCCESS"))]
+    lists = fs.join(path, LISTS)
+    done = [int(n[4:]) for n in fs.list_dirs(spark, lists) if n.startswith("seq=") and fs.exists(spark, fs.join(lists, n, "_SUCCESS"))]
     if not done:
+        return {}
+    rows = spark.read.schema("folder string, seq long").json(fs.join(lists, f"seq={max(done)}"))
+    return {r.folder: r.seq for r in rows.collect()}
+
+
+def read_history(spark: SparkSession, path: str, months: set[str] | None = None) -> DataFrame:
+    """Current rows, of all months or of ``months``; no older files are
+    opened or listed."""
+    folders = [fs.join(path, f"seq={seq}", name) for name, seq in sorted(current_folders(spark, path).items())
+               if months is None or name.partition("=")[2] in months]
+    if not folders:
         return spark.createDataFrame([], STORED)
-    rows = spark.read.schema(STORED).option("basePath", path).parquet(*done)
-    latest = rows.groupBy("year_month").agg(F.max("seq").alias("seq"))
-    return rows.join(latest, ["year_month", "seq"], "left_semi")
+    return spark.read.schema(STORED).option("basePath", path).parquet(*folders)
 
 
 def _next_seq(spark: SparkSession, history_path: str) -> int:
@@ -91,22 +103,25 @@ def append_batch(spark: SparkSession, batch: DataFrame, history_path: str, stagi
     """Merge one arrival batch into the history; returns months replaced.
 
     The merged months are staged first (the write must not read its own
-    output), then appended as the next sequence.
+    output), then appended as the next sequence.  They become current when
+    the list of current folders is written, as the last step.
     """
     rows = kind_rows(batch)
-    months = rows.select("year_month").distinct()
+    months = {r.year_month for r in rows.select("year_month").distinct().collect()}
     if fs.exists(spark, history_path):
-        stored = read_history(spark, history_path).join(months, "year_month", "left_semi")
-        rows = rows.unionByName(stored_as_kind_rows(stored))
+        rows = rows.unionByName(stored_as_kind_rows(read_history(spark, history_path, months)))
     seq = _next_seq(spark, history_path)
     merged = merge_kind_rows(rows).withColumn("seq", F.lit(seq).cast("long")).select(*[f.name for f in STORED.fields])
     stage = fs.join(staging_root, uuid.uuid4().hex)
     merged.write.mode("errorifexists").parquet(stage)
     staged = spark.read.schema(STORED).parquet(stage)
-    n = staged.select("year_month").distinct().count()
-    (staged.drop("seq").write.mode("errorifexists").partitionBy("year_month")
-     .parquet(fs.join(history_path, f"seq={seq}")))
-    return n
+    target = fs.join(history_path, f"seq={seq}")
+    staged.drop("seq").write.mode("errorifexists").partitionBy("year_month").parquet(target)
+    written = {name: seq for name in fs.list_dirs(spark, target) if name.startswith("year_month=")}
+    listed = list((current_folders(spark, history_path) | written).items())
+    (spark.createDataFrame(listed, "folder string, seq long").coalesce(1).write.mode("errorifexists")
+     .json(fs.join(history_path, LISTS, f"seq={seq}")))
+    return len(written)
 
 
 def current(spark: SparkSession, history_path: str) -> DataFrame:

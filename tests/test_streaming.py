@@ -47,3 +47,22 @@ def test_impact_history_is_idempotent_and_equals_one_merge(spark, sf001, tmp_pat
     IH.append_batch(spark, IH.batch_of(impact, keys[-1]), hist, stage)
     assert _rows(IH.current(spark, hist), IH.OUTPUT_COLUMNS) == once
     assert once == _rows(merge_impact(impact), IH.OUTPUT_COLUMNS)
+
+
+def test_history_opens_current_files_only(spark, sf001, tmp_path):
+    impact = spark.read.schema(SCHEMAS["crisis_impact"]).parquet(os.path.join(sf001, "crisis_impact.parquet"))
+    hist, stage = str(tmp_path / "history"), str(tmp_path / "staging")
+    IH.append_batch(spark, impact, hist, stage)
+    before = _rows(IH.current(spark, hist), IH.OUTPUT_COLUMNS)
+    month = before[0][0]
+    IH.append_batch(spark, impact.filter(IH.month_label("year_month") == month), hist, stage)
+    read = IH.read_history(spark, hist)
+    folders = {tuple(f.split("/")[-3:-1]) for f in read.inputFiles()}
+    assert {m: s for s, m in folders} == {f"year_month={r[0]}": f"seq={2 if r[0] == month else 1}" for r in before}
+    assert len(folders) == len({r[0] for r in before}) and _rows(IH.current(spark, hist), IH.OUTPUT_COLUMNS) == before
+    # a batch that was written but never listed changes nothing
+    done = tmp_path / "history" / "_current" / "seq=2"
+    (done / "_SUCCESS").unlink()
+    assert {f.split("/")[-3] for f in IH.read_history(spark, hist).inputFiles()} == {"seq=1"}
+    IH.append_batch(spark, impact, hist, stage)
+    assert _rows(IH.current(spark, hist), IH.OUTPUT_COLUMNS) == before
