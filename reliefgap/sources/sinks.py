@@ -76,6 +76,7 @@ def write_csv(df: DataFrame, path: str, columns: list[str]) -> int:
     (out.write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("nullValue", "")
      .option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(next_version_path(df.sparkSession, path)))
     return int(obs.get["rows"])
 

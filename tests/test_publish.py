@@ -3,6 +3,7 @@
 import os
 
 from reliefgap.plans import coverage, crisis, mismatch, projects, quality
+from reliefgap.plans.publishing import publish_outputs
 from reliefgap.sources.sinks import current_version_path, read_table
 
 
@@ -47,3 +48,20 @@ def test_other_tables_publish(spark, sf001, tmp_path):
     assert projects.publish_project_benchmarked(spark, sf001, str(tmp_path / "pb")) > 0
     res = quality.publish_risk_table(spark, sf001, str(tmp_path / "risks"), str(tmp_path / "rejects"))
     assert res["rows"] > 0 and res["unreadable"] >= 0
+
+
+def test_report_counts_what_the_files_hold(spark, sf001, tmp_path):
+    first, again = ({(r.output, r.year): r for r in publish_outputs(spark, sf001, str(tmp_path)).collect()} for _ in range(2))
+    assert {k: r[2:4] for k, r in first.items()} == {k: r[2:4] for k, r in again.items()}
+    assert {k[0] for k in first} == {"crisis_summary", "crisis_hrp_funding", "severity_quarantine", "funding_quarantine", "needs_quarantine"}
+    rows = [r.asDict() for r in crisis.crisis_summary(spark, sf001).collect()]
+    for (output, year), r in first.items():
+        assert r.path != again[output, year].path
+        if output == "crisis_summary":
+            own = [x for x in rows if x["year"] == year]
+            assert r.row_count == len(own) == spark.read.parquet(r.path).count()
+            assert r.filled_cells == sum(v is not None and v != "" for x in own for v in x.values())
+        elif output.endswith("quarantine"):
+            assert r.filled_cells is None and spark.read.parquet(r.path).where("coalesce(reason, '') = ''").isEmpty()
+    merged = [tuple(r) for r in coverage.crisis_plan_coverage(spark, sf001).collect()]
+    assert first["crisis_hrp_funding", None][2:4] == (len(merged), sum(v is not None and v != "" for r in merged for v in r))
