@@ -155,21 +155,18 @@ def fit(df: DataFrame, key: str, features: list[str], trees: int = 200,
 
 def score(df: DataFrame, model: IsolationForestModel, features: list[str],
           out: str = "iso_score") -> DataFrame:
-    """``df`` with column ``out`` = anomaly score s in (0, 1], higher stranger."""
+    """``df`` with column ``out`` = anomaly score s in (0, 1], higher stranger.
+
+    Only the features go to the Python workers.
+    """
     ship_package(df.sparkSession)
-    sc = df.sparkSession.sparkContext
-    bmodel = sc.broadcast(model)
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType(), True)])
-    feats = list(features)
+    shared = df.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches):
-        m = bmodel.value
-        for pdf in batches:
-            X = pdf[feats].to_numpy(dtype=float)
-            pdf[out] = m.score(X) if len(pdf) else np.zeros(0)
-            yield pdf
+    @F.pandas_udf("double")
+    def scores(values: pd.DataFrame) -> pd.Series:
+        return pd.Series(shared.value.score(values.to_numpy(dtype=float)) if len(values) else np.zeros(0))
 
-    return df.mapInPandas(run, schema)
+    return df.withColumn(out, scores(F.struct(*features)))
 
 
 def clean_features(features: list[str]):
