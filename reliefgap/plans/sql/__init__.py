@@ -1,7 +1,8 @@
 """Plain-SQL (DuckDB dialect) statements of what some jobs return, over the
 raw tables registered as views under their names.  ``statement`` reads one
 and, for statements over a derived table, inlines that table's statement as
-a common table expression."""
+a common table expression.  A file that several statements begin with holds
+their common steps; a line ``-- after <file>`` puts them in front."""
 
 from __future__ import annotations
 
@@ -16,8 +17,12 @@ def read(name: str) -> str:
 
 
 def _body(sql: str) -> str:
-    lines = [ln for ln in sql.strip().splitlines() if not ln.lstrip().startswith("--")]
-    return "\n".join(lines).strip()
+    lines = sql.strip().splitlines()
+    body = "\n".join(ln for ln in lines if not ln.lstrip().startswith("--")).strip()
+    for steps in [ln[9:].strip() for ln in lines if ln.startswith("-- after ")]:
+        more = body[:4].upper() == "WITH"
+        body = _body(read(steps)) + (",\n" + body[4:].lstrip() if more else "\n" + body)
+    return body
 
 
 def statement(name: str, over: dict[str, str] | None = None) -> str:
