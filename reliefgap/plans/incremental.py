@@ -1,5 +1,5 @@
 """Incremental jobs as functions of (spark, tables_dir): the change-feed
-embedding sync and the monthly impact history.  Their state lives in a
+embedding sync, the severity alerts and the monthly impact history.  Their state lives in a
 fresh folder under the session's ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from reliefgap.sources import fs
 from reliefgap.sources.tables import Tables, table_path
 from reliefgap.streaming import embeddings_sync as ES
 from reliefgap.streaming import impact_history as IH
+from reliefgap.streaming import severity_alerts as SA
 
 
 def embeddings_sync_stream(spark: SparkSession, root: str, encoder=None) -> DataFrame:
@@ -30,3 +31,11 @@ def impact_history_append(spark: SparkSession, root: str, unit: str = "year") ->
     for key in IH.arrival_batches(impact, unit):
         IH.append_batch(spark, IH.batch_of(impact, key, unit), history, fs.join(state, "staging"))
     return IH.current(spark, history)
+
+
+def severity_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the severity feed as a stream over what is available, then read
+    the alerts with their map positions."""
+    state = work_dir(spark, "severity-alerts")
+    SA.watch(spark, table_path(root, "severity_feed"), state)
+    return SA.placed_alerts(spark, state, Tables(spark, root).country_geo)

@@ -82,20 +82,24 @@ def _process(spark: SparkSession, root: str, encoder):
     return run
 
 
+def landed_stream(spark: SparkSession, source_path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of a raw table, in ``source_path``, as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.is_dir(spark, source_path):
+        return reader.parquet(source_path)
+    # A single landed file: watch its folder, limited to that file name.
+    folder, name = source_path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def sync(spark: SparkSession, source_path: str, root: str, encoder=None,
          max_files_per_trigger: int | None = None) -> str | None:
     """Process what the change folder holds now, then stop; returns the
     path of the published snapshot.  ``root`` holds the checkpoint and the
     snapshots and must be on shared storage on a cluster."""
-    reader = spark.readStream.schema(SCHEMAS["project_changes"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.is_dir(spark, source_path):
-        stream = reader.parquet(source_path)
-    else:
-        # A single landed file: watch its folder, limited to that file name.
-        folder, name = source_path.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    stream = landed_stream(spark, source_path, "project_changes", max_files_per_trigger)
     q = (stream.writeStream.foreachBatch(_process(spark, root, encoder))
          .option("checkpointLocation", fs.join(root, "checkpoint"))
          .trigger(availableNow=True).start())

@@ -2,12 +2,14 @@
 
 import os
 
+from helpers import raw
 from pyspark.sql import functions as F
 
 from reliefgap.operators.coverage import merge_impact
 from reliefgap.sources.tables import SCHEMAS
 from reliefgap.streaming import embeddings_sync as ES
 from reliefgap.streaming import impact_history as IH
+from reliefgap.streaming import severity_alerts as SA
 
 
 def _rows(df, cols):
@@ -66,3 +68,22 @@ def test_history_opens_current_files_only(spark, sf001, tmp_path):
     assert {f.split("/")[-3] for f in IH.read_history(spark, hist).inputFiles()} == {"seq=1"}
     IH.append_batch(spark, impact, hist, stage)
     assert _rows(IH.current(spark, hist), IH.OUTPUT_COLUMNS) == before
+
+
+def test_alerts_survive_restarts_late_and_repeated_rows(spark, tmp_path):
+    # made-up feed rows: (month, severity) of one crisis, and one that never gets high
+    def land(rows):
+        feed = [{"crisis_id": c, "iso3": '["AAA"]', "crisis_name": f"{c}{m}", "year": 2024, "month": m, "inform_severity_index": s} for c, m, s in rows]
+        raw(spark, "severity_feed", feed).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+
+    geo = raw(spark, "country_geo", [{"iso3": "AAA", "centroid_lat": 1.0, "centroid_lng": 2.0}])
+    steps = [([("x", 5, 3.5), ("y", 5, 2.9)], ("2024-05", 3.5, 3.5)), ([("x", 5, 3.5), ("x", 7, 4.5)], ("2024-05", 3.5, 4.5)),
+             ([("x", 3, 3.0), ("x", 3, 3.2), ("x", 1, 2.0)], ("2024-03", 3.2, 4.5)), ([], ("2024-03", 3.2, 4.5))]
+    for rows, wanted in steps:
+        if rows:
+            land(rows)
+        SA.watch(spark, str(tmp_path / "feed"), str(tmp_path / "state"))
+        [alert] = SA.placed_alerts(spark, str(tmp_path / "state"), geo).collect()
+        assert tuple(alert) == ("x", "AAA", *wanted, f"x{int(wanted[0][-2:])}", 1.0, 2.0)
+    whole = SA.merge_alerts(SA.high_rows(spark.read.schema(SCHEMAS["severity_feed"]).parquet(str(tmp_path / "feed")))).collect()
+    assert [tuple(r) for r in whole] == [tuple(alert)[:6]]
