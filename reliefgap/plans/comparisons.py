@@ -1,4 +1,5 @@
-"""What plans spend per person on crises of one kind, and a profile of the
+"""What plans spend per person on crises of one kind, how two funding sources
+agree, and a profile of the
 project economics."""
 
 from __future__ import annotations
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reliefgap.functions import columns as C
 from reliefgap.operators import ranking
-from reliefgap.operators.crises import severity_class
+from reliefgap.operators.crises import YEARS, severity_class
 from reliefgap.plans.coverage import merged_frame
+from reliefgap.plans.crisis import funding_flows_clean
 from reliefgap.plans.projects import embeddings_frame
 from reliefgap.session import checkpoint
 from reliefgap.sources.tables import Tables
@@ -56,3 +58,28 @@ def project_profile(spark: SparkSession, root: str) -> DataFrame:
     """A profile of the project economics table."""
     columns = ["iso3", "cluster", "year", "is_outlier", "b2b_ratio"]
     return profile_projects(checkpoint(embeddings_frame(Tables(spark, root)).select(*columns)))
+
+
+def compare_funding(feed: DataFrame, plans: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
+    """What two funding sources say of each appeal, per country and year.
+
+    ``feed``: valid funding rows; ``plans``: funding of response plans by
+    country.  A source that knows an appeal but no amount counts as 0.
+    """
+    code = lambda c: F.coalesce(C.strip_ws(c), F.lit("")).alias("appeal_code")
+    one = feed.select(F.col("location_code").alias("iso3"), "year", code("appeal_code"), F.lit("feed").alias("side"), F.col("requirements_usd").alias("asked"), F.col("funding_usd").alias("given"))
+    two = (plans.where(F.col("name").isNull() | (F.col("name") != "Not specified"))
+           .select(C.country_code("country_code").alias("iso3"), "year", code("code"), F.lit("plans").alias("side"), F.col("requirements").alias("asked"), F.col("funding").alias("given")))
+    here = lambda side: F.count_if(F.col("side") == side) > 0
+    total = lambda side, c: F.when(here(side), F.coalesce(F.sum(F.when(F.col("side") == side, F.col(c))), F.lit(0.0)))
+    rows = one.unionByName(two).where(F.col("year").between(*years)).groupBy("iso3", "year", "appeal_code").agg(
+        F.when(here("feed") & here("plans"), "both").when(here("feed"), "feed").otherwise("plans").alias("found_in"),
+        *[total(side, c).alias(f"{side}_{c}") for side in ("feed", "plans") for c in ("asked", "given")])
+    found = [[F.col(f"feed_{c}").alias(f"feed_{name}_usd"), F.col(f"plans_{c}").alias(f"plan_{name}_usd"), (F.col(f"feed_{c}") - F.col(f"plans_{c}")).alias(f"{name}_diff_usd")]
+             for c, name in (("asked", "requirements"), ("given", "funding"))]
+    return rows.select("iso3", "year", "appeal_code", "found_in", *found[0], *found[1])
+
+
+def funding_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Appeals that only one funding source knows, or with other amounts."""
+    return compare_funding(funding_flows_clean(spark, root), Tables(spark, root).plan_funding)

@@ -1,5 +1,6 @@
 """Where money is missing: countries short of funding for years, gaps by aid
-cluster, and the countries and crises at the top."""
+cluster and province, where more money reaches most people, and the countries
+and crises at the top."""
 
 from __future__ import annotations
 
@@ -11,8 +12,8 @@ from reliefgap.operators import crises as CR
 from reliefgap.operators import funding as FU
 from reliefgap.operators import projects as PR
 from reliefgap.operators.serving import positioned
-from reliefgap.plans.crisis import AS_OF_YEAR, summary_frame
-from reliefgap.plans.projects import anomalies_frame, projects_flat
+from reliefgap.plans.crisis import AS_OF_YEAR, needs_figures_clean, summary_frame
+from reliefgap.plans.projects import anomalies_frame, beneficiary_allocation, projects_flat
 from reliefgap.sources.tables import Tables
 
 
@@ -61,6 +62,57 @@ def cluster_funding_gap(spark: SparkSession, root: str) -> DataFrame:
     return gaps_by_cluster(FU.hrp_funding(t.funding_flows, AS_OF_YEAR), PR.budget_shares(projects_flat(t)))
 
 
+def gaps_by_province(needs: DataFrame, years: tuple[int, int] = CR.YEARS) -> DataFrame:
+    """People in need and people targeted per province and year, beside the
+    coverage of the whole country.
+
+    ``needs``: valid needs figures.  A province's newest figures count, and
+    of these the ones of the coarsest level, so districts are added up only
+    where the province itself has no figure.
+    """
+    code, period = F.upper(C.strip_ws("admin1_code")), ["iso3", "admin1_code", "year"]
+    rows = needs.where(F.col("year").between(*years) & (F.col("sector_code") == "Intersectoral") & (F.col("admin_level") >= 1) & F.col("population").isNotNull()
+                       & F.col("population_status").isin("INN", "TGT") & (code != ""))
+    sums = (rows.groupBy(F.col("location_code").alias("iso3"), code.alias("admin1_code"), "year", "population_status", "reference_period_start", "admin_level")
+            .agg(F.sum("population").alias("people")))
+    newest = lambda status: F.max_by("people", F.when(F.col("population_status") == status, F.struct("reference_period_start", -F.col("admin_level"))))
+    found = sums.groupBy(*period).agg(newest("INN").alias("people_in_need"), F.coalesce(newest("TGT"), F.lit(0)).alias("people_targeted")).where("people_in_need is not null")
+    of_country = lambda c: F.sum(c).over(Window.partitionBy("iso3", "year"))
+    ratio = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    need, target = F.col("people_in_need"), F.col("people_targeted")
+    return found.select(
+        *period, need, target, F.greatest(need - target, F.lit(0)).alias("people_untargeted"), F.least(ratio(target, need), F.lit(1.0)).alias("coverage_ratio"),
+        F.least(ratio(of_country(target), of_country(need)), F.lit(1.0)).alias("country_coverage_ratio"), ratio(need, of_country(need)).alias("need_share"))
+
+
+def province_need_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Provinces left behind inside their countries."""
+    return gaps_by_province(needs_figures_clean(spark, root))
+
+
+def by_people_reached(allocated: DataFrame, funding: DataFrame) -> DataFrame:
+    """Each year's unfunded needs by country and cluster, those that reach
+    most people per dollar first, with running totals.
+
+    Projects are added up first, so the order of a year runs over one row
+    per country and cluster.
+    """
+    groups = allocated.groupBy("iso3", "year", "cluster").agg(F.sum("requested_funds").alias("budget"), F.sum("target_beneficiaries").alias("people"))
+    missing = 1 - F.coalesce(C.clip("funding_coverage_pct", 0.0, 1.0), F.lit(0.0))
+    rows = groups.join(funding.select("iso3", "year", "funding_coverage_pct"), ["iso3", "year"], "left").select(
+        "year", "iso3", "cluster", (F.col("budget") * missing).alias("unfunded_usd"), (F.col("people") * missing).alias("people_unreached"),
+        (F.col("people") / F.col("budget")).alias("people_per_dollar")).where("unfunded_usd > 0 and people_unreached > 0")
+    order = Window.partitionBy("year").orderBy(F.desc("people_per_dollar"), "iso3", "cluster")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select("year", F.row_number().over(order).alias("position"), "iso3", "cluster", "unfunded_usd", "people_unreached", "people_per_dollar",
+                       F.sum("unfunded_usd").over(upto).alias("cumulative_usd"), F.sum("people_unreached").over(upto).alias("cumulative_people"))
+
+
+def extra_funding_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Where extra money would reach the most people."""
+    return by_people_reached(beneficiary_allocation(spark, root), FU.hrp_funding(Tables(spark, root).funding_flows, AS_OF_YEAR))
+
+
 def top_severity_crises(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The most severe crisis-months with their funding."""
     order = [F.col("acaps_severity").desc(), F.col("year_month").desc(), F.col("iso3"), F.col("crisis_rank")]
