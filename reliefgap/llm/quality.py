@@ -3,12 +3,13 @@
 Fixed rules drop texts that are too short or mostly repeated phrases.  The
 other rules compare a text with its peers: quantile sketches of each figure
 are built per language and source, merged per language for small groups, and
-a text fails where it lies far outside the middle half of its group.
+a text fails where it lies far outside the middle half of its group.  How far
+follows the group and, as some groups are uniform, the whole corpus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefgap.llm.text import SPACES, WORD, whole
@@ -17,11 +18,14 @@ from reliefgap.session import checkpoint
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-#: Distance from the middle half, in widths of it, beyond which a text fails.
+#: Distance from the middle half beyond which a text fails, in widths of it or
+#: of the middle four fifths of the corpus, whichever is wider.
 FENCE = 3.0
-#: Figures compared within a group, and how far above the upper quartile a
-#: text may always be; groups of uniform texts would otherwise drop near-normal ones.
-FIGURES = {"symbols": 0.5, "repeated_lines": 0.3, "word_length": 3.0}
+#: Figures compared within a group, and how far above the upper quartile a text
+#: may always be: most texts have no symbols or repeated lines at all.
+FIGURES = {"symbols": 0.1, "repeated_lines": 0.2, "word_length": 0.0}
+#: Figures that can also be too small.
+BOTH_WAYS = ["word_length"]
 #: Smaller groups take their whole language's thresholds.
 MIN_GROUP = 100
 
@@ -57,23 +61,29 @@ def _rates(rows: DataFrame) -> DataFrame:
             .withColumn("word_length", each("word_chars", "n_words")))
 
 
-def _limits(sketches: DataFrame) -> list[Column]:
+def _limits(sketches: DataFrame, corpus: DataFrame, keys: list[str]) -> DataFrame:
+    """The smallest and largest accepted figures of each row's sketches."""
     limits = []
-    for name, slack in FIGURES.items():
+    for name, always in FIGURES.items():
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        limits.append((high + F.greatest(FENCE * (high - low), F.lit(slack))).alias(f"most_{name}"))
-    return limits
+        distance = F.greatest(FENCE * (high - low), FENCE * F.col(f"width_{name}"), F.lit(always))
+        limits += [(low - distance if name in BOTH_WAYS else F.lit(0.0)).alias(f"least_{name}"), (high + distance).alias(f"most_{name}")]
+    return sketches.crossJoin(F.broadcast(corpus)).select(*keys, *limits)
 
 
 def group_limits(rows: DataFrame) -> DataFrame:
-    """The largest accepted figures for each language and source."""
+    """The accepted figures for each language and source."""
     sketches = checkpoint(rows.groupBy("group0", "group1").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in FIGURES]))
-    own = sketches.select("group0", "group1", "n", *_limits(sketches))
-    merged = sketches.groupBy("group0").agg(*[F.kll_merge_agg_double(c).alias(c) for c in FIGURES])
-    wide = merged.select(F.col("group0").alias("wide0"), *[c.alias(f"wide_{name}") for c, name in zip(_limits(merged), FIGURES)])
+    merge = [F.kll_merge_agg_double(c).alias(c) for c in FIGURES]
+    width = lambda c: F.kll_sketch_get_quantile_double(c, F.lit(0.9)) - F.kll_sketch_get_quantile_double(c, F.lit(0.1))
+    # one row, without any if there are no texts
+    corpus = sketches.groupBy(F.lit(1).alias("all")).agg(*merge).select(*[width(c).alias(f"width_{c}") for c in FIGURES])
+    own = _limits(sketches, corpus, ["group0", "group1", "n"])
+    names = [c for c in own.columns if c not in ("group0", "group1", "n")]
+    wide = _limits(sketches.groupBy("group0").agg(*merge), corpus, ["group0"]).select(F.col("group0").alias("wide0"), *[F.col(c).alias(f"wide_{c}") for c in names])
     return own.join(wide, F.col("group0").eqNullSafe(F.col("wide0"))).select(
         F.col("group0").alias("of0"), F.col("group1").alias("of1"),
-        *[F.when(F.col("n") < MIN_GROUP, F.col(f"wide_{c}")).otherwise(F.col(f"most_{c}")).alias(f"most_{c}") for c in FIGURES])
+        *[F.when(F.col("n") < MIN_GROUP, F.col(f"wide_{c}")).otherwise(F.col(c)).alias(c) for c in names])
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -87,6 +97,6 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     normal = F.lit(True)
     for c in FIGURES:
-        normal = normal & (F.col(c) <= F.col(f"most_{c}"))
+        normal = normal & F.col(c).between(F.col(f"least_{c}"), F.col(f"most_{c}"))
     return joined.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & normal).alias("kept"))
