@@ -1,21 +1,22 @@
 """Personal data in text: fixed patterns and bootstrapped contexts.
 
 Fixed patterns find e-mail and IP addresses, card and phone numbers.  These
-seeds teach lexical patterns: the word before an identifier.  Patterns and
-identifiers form a graph that is scored in turns.  A pattern's score is the
+seeds teach lexical patterns: the word before an identifier, the word after
+it, and both.  Patterns and identifiers form a graph that is scored in turns.  A pattern's score is the
 share of a kind among its known words: identifiers of any kind, and dates,
 times, amounts and short words, which are none.  Unknown words do not count
 against it.  An unknown word's score is the chance that at least one of its
 patterns is right.  Those above ``CONFIDENT`` join the known ones, until a
 turn adds none, so new identifiers are found where the fixed patterns fail.
+They must still look like their kind.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reliefgap.llm.spans import by_document, find
+from reliefgap.llm.spans import by_document, find, outside
 from reliefgap.session import checkpoint
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -33,6 +34,13 @@ _CANDIDATE = ("[0-9@]", r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x2
 #: Numbers that identify nobody: years, dates, times, amounts and ordinals.
 _ORDINARY = (r"^[^\p{L}0-9]*(?:[12][0-9]{3}(?:[-/\x{2013}][0-9]{2,4})?|[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2(?:[0-9]{2}){1,2}"
              r"|[0-9]{1,2}(?::[0-9]{2}){1,2}|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]+\.[0-9]{1,2}|[0-9]+(?:s|st|nd|rd|th))[^\p{L}0-9]*$")
+#: What identifiers of each kind look like at least, beyond the fixed patterns.
+SHAPES = {
+    "email": r"^[^@]*[\p{L}0-9][^@]*(?:@|[(\[{]at[)\]}])[^@]*[\p{L}0-9][^@]*$",
+    "ip": r"^[^\p{L}0-9]*[0-9]{1,3}(?:[^\p{L}0-9]{1,3}[0-9]{1,3}){3}(?:[:/][0-9]+)?[^\p{L}0-9]*$",
+    "card": r"^[^\p{L}0-9]*(?:[0-9][^\p{L}0-9]?){12,18}[0-9][^\p{L}0-9]*$",
+    "phone": r"^[^\p{L}0-9]*(?:[0-9][^\p{L}0-9]{0,2}){5,14}[0-9][^\p{L}0-9]*$",
+}
 #: The kind of words known to be no identifiers.
 NONE = "none"
 CONFIDENT = 0.8
@@ -52,18 +60,6 @@ def _valid() -> Column:
             .when(F.col("kind") == "card", F.length(digits).between(14, 19) & luhn).otherwise(F.length(digits).between(10, 15)))
 
 
-def _outside(candidates: DataFrame, base: DataFrame) -> DataFrame:
-    """The candidates that share no character with a base span.
-
-    Of the base spans that begin before a candidate ends, none may end after
-    it begins.
-    """
-    rows = candidates.withColumn("base", F.lit(False)).unionByName(base)
-    place = F.when(F.col("base"), F.col("start")).otherwise(F.col("end"))
-    upto = F.max(F.when(F.col("base"), F.col("end"))).over(Window.partitionBy("id", "mark").orderBy(place, "base"))
-    return rows.withColumn("upto", upto).where(~F.col("base") & (F.coalesce("upto", F.lit(0)) <= F.col("start"))).select(*candidates.columns)
-
-
 def spread(edges: DataFrame) -> DataFrame:
     """Scores the graph of (pattern, instance, kind), kind NULL if unknown
     and ``NONE`` for what is no identifier.
@@ -91,13 +87,20 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     of the fixed patterns.  NULL and empty texts have none."""
     rows = find(docs, PATTERNS | {"candidate": _CANDIDATE}, id_col, text_col)
     base = rows.where((F.col("kind") != "candidate") & _valid()).withColumn("base", F.lit(True))
-    word = F.lower(F.regexp_extract("left", r"([\p{L}]+)[^\p{L}0-9\n]{0,3}$", 1))
-    free = _outside(rows.where("kind = 'candidate'"), base)
+    free = outside(rows.where("kind = 'candidate'"), base)
+    before = F.lower(F.regexp_extract("left", r"([\p{L}]+)[^\p{L}0-9\n]{0,3}$", 1))
+    after = F.lower(F.regexp_extract("right", r"^[^\p{L}0-9\n]{0,3}([\p{L}]+)", 1))
+    around = F.array(F.when(before != "", F.concat(before, F.lit(" _"))), F.when(after != "", F.concat(F.lit("_ "), after)),
+                     F.when((before != "") & (after != ""), F.concat_ws(" _ ", before, after)))
     ordinary = (F.length("value") < 6) | F.col("value").rlike(_ORDINARY)
-    edges = base.select(word.alias("pattern"), F.col("value").alias("instance"), "kind").unionByName(
-        free.select(word.alias("pattern"), F.col("value").alias("instance"), F.when(ordinary, NONE).alias("kind")))
-    found = spread(edges.where("pattern != ''")).select(F.col("instance").alias("value"), F.col("kind").alias("new_kind"))
-    added = free.join(found, "value").withColumn("kind", F.col("new_kind")).withColumn("base", F.lit(False))
+    edges = base.select(around.alias("around"), F.col("value").alias("instance"), "kind").unionByName(
+        free.select(around.alias("around"), F.col("value").alias("instance"), F.when(ordinary, NONE).alias("kind")))
+    edges = edges.select(F.explode("around").alias("pattern"), "instance", "kind").where("pattern is not null")
+    found = spread(edges).select(F.col("instance").alias("value"), F.col("kind").alias("new_kind"))
+    looks = F.lit(False)
+    for kind, shape in SHAPES.items():
+        looks = looks | ((F.col("new_kind") == kind) & F.col("value").rlike(shape))
+    added = free.join(found.where(looks), "value").withColumn("kind", F.col("new_kind")).withColumn("base", F.lit(False))
     return base.unionByName(added.select(*base.columns))
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reliefgap.llm.spans import by_document, find
+from reliefgap.llm.spans import by_document, find, outside
 from reliefgap.llm.text import whole
 from reliefgap.session import checkpoint
 
@@ -119,7 +119,8 @@ def discoveries(rows: DataFrame) -> DataFrame:
 
 def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All spans: the columns of ``spans.find`` and ``base``, true for those
-    of the fixed patterns.  NULL and empty texts have none."""
+    of the fixed patterns, which random words never overlap.  NULL and empty
+    texts have none."""
     rows = find(docs, PATTERNS | {"random": _CANDIDATE}, id_col, text_col)
     long_enough = (F.col("kind") != "assign") | (F.length(F.regexp_extract("value", _ASSIGN, 2)) >= 6)
     base = rows.where((F.col("kind") != "random") & long_enough).withColumn("base", F.lit(True))
@@ -127,8 +128,8 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     likely = checkpoint(randomness(words.select("value").distinct()).where("random").select("value", "k", "chance"))
     tested = checkpoint(unlike_text(likely, checkpoint(pair_chances(docs, text_col))))
     found = discoveries(tested).select(F.col("value").alias("secret"))
-    added = words.join(found, F.col("value") == F.col("secret")).withColumn("base", F.lit(False))
-    return base.unionByName(added.select(*base.columns))
+    added = outside(words.join(found, F.col("value") == F.col("secret")).select(*words.columns), base)
+    return base.unionByName(added.withColumn("base", F.lit(False)))
 
 
 def secrets_by_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

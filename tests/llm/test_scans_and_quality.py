@@ -3,8 +3,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from reliefgap.llm.personal_data import personal_data_by_document, spread
-from reliefgap.llm.quality import judge
+from reliefgap.llm.quality import FENCE, group_limits, judge
 from reliefgap.llm.secret_scan import secrets_by_document
 
 # addresses, numbers and keys below are made up for the test
@@ -71,6 +74,14 @@ def test_local_numbers_are_found_from_their_context(spark):
     assert spans[13] == "card:5:24,card:36:52"  # the last word holds a card number
 
 
+def test_words_on_both_sides_find_identifiers_that_look_like_their_kind(spark):
+    # made-up addresses and numbers; nothing before them gives them away
+    texts = [f"{w} +49 30 {7654000 + i} anrufen" for i, w in enumerate("ab cd ef gh ij kl mn op".split())] + ["xy 030/7654321 anrufen", "zz B12345678 anrufen"]
+    texts += [f"write {k}{i}@mail.example today" for i, k in enumerate("abcdefgh")] + ["write jo(at)mail.example today", "write 1234567890123456 today"]
+    spans = {r.doc_id: r.spans for r in personal_data_by_document(docs(spark, texts)).collect()}
+    assert (spans[8], spans[9], spans[18], spans[19]) == ("phone:3:14", "", "email:6:25", "")
+
+
 def test_unknown_words_do_not_count_against_a_context(spark):
     rows = [("phone", f"+4930{i}", "phone") for i in range(7)] + [("phone", f"030-{i}", None) for i in range(20)]
     for k in range(5):  # each context is only known by what the one before it gave
@@ -87,6 +98,7 @@ def test_secrets_match_the_plain_patterns_and_add_random_words(spark):
         ("access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), ("hex", r"[0-9a-f]+", lambda m: len(m[0]) >= 24)])
     spans = {r.doc_id: r.spans for r in rows}
     assert spans[5] == "random:6:86" and "random" not in spans[6]
+    assert "random" not in spans[0]  # the key there is part of an assignment
 
 
 def test_short_keys_stand_out_from_ordinary_words(spark):
@@ -126,3 +138,26 @@ def test_quality_figures_and_verdicts(spark):
         assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
     assert all(got[i].kept for i in range(200)) and not any(got[i].kept for i in range(200, len(texts)))
     assert judge(rows.limit(0)).count() == 0
+
+
+def test_limits_follow_exact_quantiles_of_group_and_corpus(spark):
+    rng = np.random.default_rng(6)
+    groups = {("en", "a"): rng.normal(5, 0.1, 400), ("en", "b"): np.full(300, 5.5), ("de", "a"): rng.normal(6, 0.5, 300), ("en", "few"): np.array([4.0, 9.0])}
+    rows = [(lang, source, 0.0, 0.0, float(v)) for (lang, source), values in groups.items() for v in values]
+    got = {(r.of0, r.of1): r for r in group_limits(spark.createDataFrame(rows, "group0 string, group1 string, symbols double, repeated_lines double, word_length double")).collect()}
+    width = np.subtract(*np.quantile(np.concatenate(list(groups.values())), [0.9, 0.1]))
+    english = np.concatenate([v for (lang, _), v in groups.items() if lang == "en"])
+    for key, values in groups.items():
+        low, high = np.quantile(english if key[1] == "few" else values, [0.25, 0.75])
+        distance = FENCE * max(high - low, width)
+        assert (got[key].least_word_length, got[key].most_word_length) == pytest.approx((low - distance, high + distance), abs=0.1)
+        assert (got[key].most_symbols, got[key].most_repeated_lines) == (0.1, 0.2)
+
+
+def test_texts_of_single_letters_and_some_symbols_fail(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(3, 8)))
+    clean = [" ".join(word() for _ in range(80)) for _ in range(150)]
+    odd = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=90)), " ".join(word() + "#" * (i % 5 < 2) for i in range(80))]
+    rows = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(clean + odd)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in judge(rows).collect() if not r.kept} == {150, 151}
