@@ -77,7 +77,7 @@ def test_local_numbers_are_found_from_their_context(spark):
 def test_words_on_both_sides_find_identifiers_that_look_like_their_kind(spark):
     # made-up addresses and numbers; nothing before them gives them away
     texts = [f"{w} +49 30 {7654000 + i} anrufen" for i, w in enumerate("ab cd ef gh ij kl mn op".split())] + ["xy 030/7654321 anrufen", "zz B12345678 anrufen"]
-    texts += [f"write {k}{i}@mail.example today" for i, k in enumerate("abcdefgh")] + ["write jo(at)mail.example today", "write 1234567890123456 today"]
+    texts += [f"write {k}{i}@mail.example today" for i, k in enumerate("abcdefgh")] + ["write jo[at]mail2.example today", "write 1234567890123456 today"]
     spans = {r.doc_id: r.spans for r in personal_data_by_document(docs(spark, texts)).collect()}
     assert (spans[8], spans[9], spans[18], spans[19]) == ("phone:3:14", "", "email:6:25", "")
 
