@@ -4,19 +4,13 @@ import pytest
 from conftest import assert_same_rows
 
 from reliefgap.plans import crisis as P
-
-SQL_DIR = os.path.join(os.path.dirname(P.__file__), "sql")
-
-
-def read_sql(name):
-    with open(os.path.join(SQL_DIR, name)) as f:
-        return f.read()
+from reliefgap.plans.sql import statement
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_crisis_summary_matches_sql(spark, sf):
     root = os.path.join(os.environ["TEST_DATA_DIR"], sf)
-    assert_same_rows(P.crisis_summary(spark, root), root, read_sql("crisis_summary.sql"))
+    assert_same_rows(P.crisis_summary(spark, root), root, statement("crisis_summary.sql"))
 
 
 def test_crisis_summary_laws(spark, sf01):
