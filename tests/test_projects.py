@@ -117,6 +117,18 @@ def test_dedupe_keeps_smallest_plan_then_earliest_fetch(spark):
     assert out["X_2024"].row_key == 3
 
 
+def test_long_texts_stay_apart_until_the_last_join(spark):
+    projects = spark.createDataFrame(  # made-up projects
+        [(1, "PABC", "long " * 200, None), (2, "PABC", "long " * 200, "aim"), (3, "PXYZ", None, "aim"), (3, "PXYZ", None, "aim")],
+        "project_id long, code string, description string, objectives string")
+    slim, texts = PR.texts_apart(projects)
+    assert max(len(r.description or b"") for r in slim.collect()) == 32
+    assert [r.description for r in texts.collect()] == [("long " * 200)[:500]]
+    joined = slim.distinct().join(texts.withColumnRenamed("description", "text"), F.col("description") == F.col("digest"), "left")
+    whole = {(r.project_id, r.row_key, (r.description or "")[:500]) for r in PR.row_keys(projects).collect()}
+    assert sorted((r.project_id, r.row_key, r.text or "") for r in joined.collect()) == sorted(whole)
+
+
 def test_b2b_times_cost_is_one(spark, sf01):
     from reliefgap.plans.projects import project_efficiency
     df = project_efficiency(spark, sf01).select((F.col("b2b_ratio") * F.col("cost_per_beneficiary")).alias("p"))
