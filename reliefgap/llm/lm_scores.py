@@ -3,9 +3,11 @@
 The model is one layer of causal self-attention over subword ids.  Ids and
 pairs of classes are counted over all training texts; then every partition
 trains the same first model in NumPy on all its ids, and the models are
-averaged by their number of ids.  The model predicts a class of ids; common
-ids have a class of their own, and within the others an id's share follows
-its count.  Texts are cut into overlapping windows, and every id is scored
+averaged by their number of ids, so scores depend a little on the partitions.
+Attention reads the ids themselves: each has a vector of its own, the sum of a
+row for its frequency band and a row for its place in the band, and distances
+are learned too.  The model predicts a class of ids; common ids have a class
+of their own, and within the others an id's share follows its count.  Texts are cut into overlapping windows, and every id is scored
 once, with at least ``STEP`` ids before it where the text has them.
 
 A second score needs no model: the add-one unigram probability of the words
@@ -37,24 +39,27 @@ STEP = 16
 CLASSES = 128
 WIDTH = 16
 COMMON = 200_000
-#: Stands where a text has no id; CLASSES stands before a text.
-NOTHING = CLASSES + 1
+#: Ids in a frequency band.
+BAND = 256
 #: Windows scored at once.
 BATCH = 32
 #: Windows in a training step.
 STEP_WINDOWS = 64
 #: The tables that training changes.
-TRAINED = ["query", "key", "value", "out"]
+TRAINED = ["query", "key", "value", "distance", "out"]
 #: Ids of short texts that are laid out together.
 TOGETHER = 1 << 17
 
 
 @dataclass
 class Attention:
-    """Tables of queries, keys and values by class, and output weights."""
+    """Tables of queries, keys and values, two rows to an id, and output
+    weights.  After the ids, one number stands before a text and the next
+    where a text has nothing."""
 
     class_of: np.ndarray  # by id; the last id ends a text
     share: np.ndarray  # log chance of an id within its class
+    rows: np.ndarray  # the two rows of each id
     query: np.ndarray
     key: np.ndarray
     value: np.ndarray
@@ -65,14 +70,22 @@ class Attention:
     def attend(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Attention weights and mixed values at each place of the windows."""
         gap = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
-        scores = self.query[seen] @ self.key[seen].transpose(0, 2, 1) + np.where(gap >= 0, self.distance[gap], np.float32(-1e9))
+        query, key, value = (self.vectors(t, seen) for t in (self.query, self.key, self.value))
+        scores = query @ key.transpose(0, 2, 1) + np.where(gap >= 0, self.distance[gap], np.float32(-1e9))
         weights = np.exp(scores - scores.max(axis=2, keepdims=True))
         weights /= weights.sum(axis=2, keepdims=True)
-        mixed = weights @ self.value[seen]
-        return weights, mixed
+        return weights, weights @ value
 
-    def log_chance(self, mixed: np.ndarray, before: np.ndarray) -> np.ndarray:
-        logits = mixed @ self.out + self.after[before]
+    def vectors(self, table: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        return table[self.rows[0][seen]] + table[self.rows[1][seen]]
+
+    @cached_property
+    def before(self) -> np.ndarray:
+        """The class that each id is as the one before."""
+        return np.append(self.class_of, [CLASSES, CLASSES + 1])
+
+    def log_chance(self, mixed: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        logits = mixed @ self.out + self.after[self.before[seen]]
         logits -= logits.max(axis=-1, keepdims=True)
         return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
 
@@ -86,39 +99,40 @@ class Attention:
         ids, first = np.concatenate(texts), np.cumsum(sizes) - sizes
         blocks = -(-sizes // STEP) + 1
         place = np.arange(len(ids)) + np.repeat((np.cumsum(blocks) - blocks + 1) * STEP - first, sizes)
-        seen, truth = np.full(blocks.sum() * STEP, NOTHING, np.int32), np.zeros(blocks.sum() * STEP, np.int32)
+        start = len(self.class_of)
+        seen, truth = np.full(blocks.sum() * STEP, start + 1, np.int32), np.zeros(blocks.sum() * STEP, np.int32)
         truth[place] = self.class_of[ids]
-        seen[place[1:]] = truth[place[:-1]]
-        seen[place[first]] = CLASSES
+        seen[place[1:]] = ids[:-1]
+        seen[place[first]] = start
         seen, truth = seen.reshape(-1, STEP), truth.reshape(-1, STEP)
         chance = np.zeros(len(seen))
-        for some in np.array_split(full := np.flatnonzero(seen[:, 0] != NOTHING), -(-len(full) // BATCH)):
+        for some in np.array_split(full := np.flatnonzero(seen[:, 0] <= start), -(-len(full) // BATCH)):
             chance[some] = self._blocks(np.hstack([seen[some - 1], seen[some]]), truth[some])
         total = np.bincount(np.repeat(np.arange(len(texts)), blocks), chance) + np.add.reduceat(self.share[ids], first, dtype=np.float64)
         return total / np.log(10)
 
     @cached_property
     def _tables(self) -> tuple[np.ndarray, ...]:
-        """Attention by pair of classes and by place, and values with a one
-        that adds up the weights; ``NOTHING`` has neither value nor weight."""
-        scores = self.query @ self.key.T
-        pairs = np.zeros((NOTHING + 1, NOTHING + 1), np.float32)
-        pairs[:-1, :-1] = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -60))
+        """Queries, keys and values of all ids, the values with a one that adds
+        up the weights, and attention by place; nothing has no weight."""
+        every = np.arange(len(self.class_of) + 1)
+        query, key, value = (np.pad(self.vectors(t, every), ((0, 1), (0, 0))) for t in (self.query, self.key, self.value))
         gap = np.arange(STEP, WINDOW)[:, None] - np.arange(WINDOW)
-        places = np.where(gap >= 0, np.exp(self.distance[gap]), 0).astype(np.float32)
-        values = np.vstack([np.hstack([self.value, np.ones((CLASSES + 1, 1))]), np.zeros(WIDTH + 1)]).astype(np.float32)
-        return pairs.ravel(), places, values, np.vstack([self.after, np.zeros(CLASSES)]).astype(np.float32)
+        places = np.where(gap >= 0, self.distance[gap], -1e9).astype(np.float32)
+        there = (np.arange(len(value)) < len(every)).astype(np.float32)
+        return query, key, places, np.column_stack([value, there]), np.vstack([self.after, np.zeros(CLASSES)]).astype(np.float32)
 
     def _blocks(self, seen: np.ndarray, truth: np.ndarray) -> np.ndarray:
         """Log probability of each window's second half."""
-        pairs, places, values, after = self._tables
+        query, key, places, values, after = self._tables
         asks = seen[:, STEP:]
-        weights = pairs.take(asks[:, :, None] * (NOTHING + 1) + seen[:, None, :], mode="clip")
-        weights *= places
-        mixed, there = weights @ values.take(seen, axis=0, mode="clip"), asks != NOTHING
+        weights = query.take(asks, axis=0) @ key.take(seen, axis=0).transpose(0, 2, 1)
+        weights += places
+        np.exp(np.clip(weights, None, 60, out=weights), out=weights)
+        mixed, there = weights @ values.take(seen, axis=0), asks < len(values) - 1
         # one small product per window: BLAS would spread larger ones over threads that other tasks need
         logits = (mixed[..., :WIDTH] / np.where(there, mixed[..., WIDTH], 1)[..., None]) @ self.out
-        logits += after.take(asks, axis=0, mode="clip")
+        logits += after.take(self.before.take(asks), axis=0)
         right = np.take_along_axis(logits, truth[..., None], 2)[..., 0]
         every = np.exp(logits, out=logits) @ np.ones((CLASSES, 1), np.float32)
         return np.where(there, right - np.log(every[..., 0]), 0).sum(axis=1, dtype=np.float64)
@@ -134,16 +148,20 @@ def first_model(count: np.ndarray, pairs: Callable[[np.ndarray], np.ndarray], se
     class_of[order[own:]] = own + np.arange(ids - own) * (CLASSES - own) // (ids - own)
     share = np.log(count / np.bincount(class_of, count, CLASSES)[class_of])
     after = pairs(class_of).reshape(CLASSES + 1, CLASSES) + 0.1
-    small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    return Attention(class_of, share.astype(np.float32), small(CLASSES + 1, WIDTH), small(CLASSES + 1, WIDTH), small(CLASSES + 1, WIDTH),
+    rank = np.append(np.argsort(order), ids)
+    rows = np.stack([rank % BAND, BAND + rank // BAND])
+    small = lambda: rng.normal(0, 0.1, (rows.max() + 1, WIDTH)).astype(np.float32)
+    return Attention(class_of, share.astype(np.float32), rows, small(), small(), small(),
                      np.zeros(WINDOW, np.float32), np.zeros((WIDTH, CLASSES), np.float32), np.log(after / after.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def _classes(texts: list[np.ndarray], class_of: np.ndarray) -> np.ndarray:
-    """The class before every id of the texts, and its own."""
-    flat = class_of[np.concatenate(texts)]
-    before = np.roll(flat, 1)
-    before[np.cumsum([0, *map(len, texts[:-1])])] = CLASSES
+def _pairs(texts: list[np.ndarray], class_of: np.ndarray, start: int, own: np.ndarray | None = None) -> np.ndarray:
+    """What stands before every id of the texts, by class or else by ``own``
+    number, and the id's class; ``start`` stands before a text."""
+    ids = np.concatenate(texts)
+    flat = class_of[ids]
+    before = np.roll(flat if own is None else own[ids], 1)
+    before[np.cumsum([0, *map(len, texts[:-1])])] = start
     return np.stack([before, flat])
 
 
@@ -153,15 +171,15 @@ def count_ids(groups: Iterable[list[np.ndarray]], ids: int) -> np.ndarray:
 
 def count_pairs(groups: Iterable[list[np.ndarray]], class_of: np.ndarray) -> np.ndarray:
     size = (CLASSES + 1) * CLASSES
-    return sum((np.bincount([CLASSES, 1] @ _classes(texts, class_of), minlength=size) for texts in groups), np.zeros(size))
+    return sum((np.bincount([CLASSES, 1] @ _pairs(texts, class_of, CLASSES), minlength=size) for texts in groups), np.zeros(size))
 
 
 def _windows(groups: Iterable[list[np.ndarray]], class_of: np.ndarray) -> Iterator[np.ndarray]:
     """Every id in one window; the last window is filled up from the ids
     that are left."""
-    rest, step = np.zeros((2, 0), np.int64), STEP_WINDOWS * WINDOW
+    rest, step, own = np.zeros((2, 0), np.int64), STEP_WINDOWS * WINDOW, np.arange(len(class_of))
     for texts in groups:
-        rest = np.hstack([rest, _classes(texts, class_of)])
+        rest = np.hstack([rest, _pairs(texts, class_of, len(own), own)])
         full = rest.shape[1] // step * step
         yield from rest[:, :full].reshape(2, -1, STEP_WINDOWS, WINDOW).swapaxes(0, 1)
         rest = rest[:, full:]
@@ -171,18 +189,37 @@ def _windows(groups: Iterable[list[np.ndarray]], class_of: np.ndarray) -> Iterat
 
 def learn(model: Attention, groups: Iterable[list[np.ndarray]]) -> Attention:
     """The model after gradient steps over all ids of the texts."""
-    model, one = replace(model), np.eye(CLASSES + 1, dtype=np.float32)
+    model = replace(model)
     squares = {n: np.full_like(getattr(model, n), 1e-6) for n in TRAINED}
+    gap, before, every = np.arange(WINDOW)[:, None] - np.arange(WINDOW), model.before, np.ones((CLASSES, 1), np.float32)
     for seen, truth in _windows(groups, model.class_of):
-        weights, mixed = model.attend(seen)
-        error = -np.exp(model.log_chance(mixed, seen))
-        np.put_along_axis(error, truth[..., None], np.take_along_axis(error, truth[..., None], 2) + 1, 2)
+        low, high = model.rows[0].take(seen), model.rows[1].take(seen)
+        query, key, value = (t.take(low, axis=0) + t.take(high, axis=0) for t in (model.query, model.key, model.value))
+        weights = query @ key.transpose(0, 2, 1)
+        weights += np.where(gap >= 0, model.distance[gap], np.float32(-1e9))
+        np.exp(np.minimum(weights, 60, out=weights), out=weights)
+        weights /= weights @ np.ones((WINDOW, 1), np.float32)
+        mixed = weights @ value
+        # what is right less what the model expects
+        error = mixed @ model.out
+        error += model.after.take(before.take(seen), axis=0)
+        np.exp(error, out=error)
+        error /= -(error @ every)
+        error.ravel()[np.arange(seen.size) * CLASSES + truth.ravel()] += 1
         to_mixed = error @ model.out.T
-        to_weights = to_mixed @ model.value[seen].transpose(0, 2, 1)
-        to_scores = weights * (to_weights - (to_weights * weights).sum(axis=2, keepdims=True))
-        steps, places = {"out": (mixed.transpose(0, 2, 1) @ error).sum(axis=0)}, one[seen].transpose(0, 2, 1)
-        for n, g in (("value", weights.transpose(0, 2, 1) @ to_mixed), ("query", to_scores @ model.key[seen]), ("key", to_scores.transpose(0, 2, 1) @ model.query[seen])):
-            steps[n] = (places @ g).sum(axis=0)
+        to_scores = to_mixed @ value.transpose(0, 2, 1)
+        to_scores -= (to_mixed * mixed).sum(axis=2, keepdims=True)
+        to_scores *= weights
+        steps = {"out": (mixed.transpose(0, 2, 1) @ error).sum(axis=0),
+                 "distance": np.bincount(gap[gap >= 0], to_scores.sum(axis=0)[gap >= 0], WINDOW)}
+        # what the vectors of the ids are moved by, added up for each row of the tables
+        moves = np.concatenate([to_scores @ key, to_scores.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ to_mixed], axis=2).reshape(seen.size, -1)
+        rows = np.concatenate([low.ravel(), high.ravel()]).astype(np.int16)
+        order = np.argsort(rows, kind="stable")
+        cuts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        total = np.zeros((len(model.query), moves.shape[1]), np.float32)
+        total[rows[order[cuts]]] = np.add.reduceat(moves[order % seen.size], cuts)
+        steps |= zip(("query", "key", "value"), np.split(total, 3, axis=1))
         for n, g in steps.items():
             g = g / seen.size
             squares[n] += g * g

@@ -17,7 +17,7 @@ def test_every_id_is_scored_once_with_a_full_distribution():
     total = 0.0
     for i in range(len(ids)):  # one window at a time
         start = 0 if i < WINDOW else (i // STEP - 1) * STEP
-        seen = np.concatenate([[CLASSES], model.class_of[ids]])[start:start + WINDOW]
+        seen = np.concatenate([[300], ids])[start:start + WINDOW]
         seen = np.pad(seen, (0, WINDOW - len(seen)))[None]
         chance = model.log_chance(model.attend(seen)[1], seen)[0, i - start]
         assert np.exp(chance).sum() == pytest.approx(1, abs=1e-4)
@@ -64,3 +64,15 @@ def test_a_condition_trains_like_the_documents_it_selects(spark):
     by_rows, by_condition = (sorted(score_texts(docs, t).collect()) for t in (docs.where("doc_id < 40"), F.col("doc_id") < 40))
     assert [r[:5] for r in by_rows] == [r[:5] for r in by_condition]
     assert [r.score for r in by_rows] == pytest.approx([r.score for r in by_condition], rel=1e-3)
+
+
+def test_attention_tells_ids_of_one_class_apart():
+    rng = np.random.default_rng(2)
+    # made-up ids: after 20000 and 2 comes 3, after 20001 and 2 comes 4
+    groups = [[20_000 + x, 2, 3 + x] for x in rng.permutation(np.arange(1000) % 2)] + [[i] for i in range(2, 80) for _ in range(600)]
+    rng.shuffle(groups)
+    model = train([np.concatenate(groups)], 50_000, rounds=12)
+    assert model.class_of[20_000] == model.class_of[20_001] and model.distance.any()
+    assert len(np.unique(model.vectors(model.value, np.arange(50_001)), axis=0)) == 50_001
+    three, four = ([model.score([np.array([20_000 + x, 2, y])])[0] for x in (0, 1)] for y in (3, 4))
+    assert three[0] - four[0] > three[1] - four[1] + 0.5
