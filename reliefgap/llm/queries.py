@@ -70,7 +70,7 @@ def text_quality(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without its repeated passages."""
     return remove_repeats(_documents(spark, tables)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_repeated_words")
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -36,3 +36,21 @@ def test_repeats_match_brute_force(spark):
     for i, e in enumerate(expected):
         assert got[i] == e, i
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_short_passages_are_counted_by_words(spark):
+    rng = random.Random(8)  # made-up words
+    some = lambda n: [rng.choice("abcdefgh") + str(rng.randrange(500)) for _ in range(n)]
+    shared, short = some(60), some(50)
+    texts = [None, " ".join(some(90)), " ".join(some(30) + shared + some(5)), "\n".join(some(9) + shared + some(20)), " ".join(shared[5:57])]
+    texts += [" ".join(some(20) + short + some(20)) for _ in range(2)] + [" ".join(some(4) + shared[:51] + some(9) + shared[9:])]
+    texts += [" ".join(rng.choice([some(rng.randint(1, 70)), shared[rng.randint(0, 9):]]) + some(3)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    assert [got[i].n_repeated_words for i in range(8)] == [0, 0, 60, 60, 52, 0, 0, 102]
+    assert got[3].n_removed == 0
+    words = [(t or "").split() for t in texts]
+    count = Counter(tuple(w[i:i + 51]) for w in words for i in range(len(w) - 50))
+    for n, w in enumerate(words):
+        found = {j for i in range(len(w) - 50) if count[tuple(w[i:i + 51])] > 1 for j in range(i, i + 51)}
+        assert got[n].n_repeated_words == len(found), n
